@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storewise.plans import checks as C
 from storewise.plans import marts as M
 from storewise.plans import star as S
 from storewise.sources.staging import read_staging
+from storewise.sources.workspace import run_folder
 
 
 def _star(spark: SparkSession, data_dir: str, match: str = "lookup") -> S.Star:
@@ -111,3 +113,85 @@ def sales_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and average check per seller."""
     star = _star(spark, data_dir)
     return M.sales_by_seller(star.fact, star.dims["dim_sellers"])
+
+
+# ---- audits and checks ----------------------------------------------------
+
+
+def staging_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'Rows loaded = <n>' for the staging table."""
+    return C.load_audit(read_staging(spark, data_dir))
+
+
+def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the date, product, customer and seller dimensions and of the lookup fact."""
+    star = _star(spark, data_dir)
+    return C.row_counts(
+        {
+            "dim_time": star.dims["dim_time"],
+            "dim_products": star.dims["dim_products"],
+            "dim_customers": star.dims["dim_customers"],
+            "dim_sellers": star.dims["dim_sellers"],
+            "fact_sales": star.fact,
+        }
+    )
+
+
+def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date range, total quantity and total revenue of the lookup fact."""
+    star = _star(spark, data_dir)
+    return C.fact_summary(star.fact, star.dims["dim_time"])
+
+
+def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ten rows of the monthly mart in key order."""
+    return C.preview(sales_by_time(spark, data_dir), M.MART_KEYS["sales_by_time"], 10)
+
+
+def lookup_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys that match several dimension rows and so multiply sales."""
+    return C.lookup_fanout_keys(read_staging(spark, data_dir))
+
+
+def fact_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and dangling ids of the lookup fact, per dimension."""
+    star = _star(spark, data_dir)
+    return C.fact_orphan_ids(star.fact, star.dims)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and rows of staging, both facts and the revenue marts."""
+    staging = read_staging(spark, data_dir)
+    norm = S.normalise_staging(staging)
+    dims, rows = S.build_dimensions(norm)
+    lookup = S.build_fact(norm, dims, "lookup", rows)
+    exact = S.build_fact(norm, dims, "exact", rows)
+    marts = M.build_marts({**dims, "fact_sales": lookup})
+    return C.revenue_reconciliation(staging, lookup, exact, marts)
+
+
+def staging_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full staging rows occurring more than once, with their copies."""
+    return C.exact_duplicates(read_staging(spark, data_dir))
+
+
+def staging_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging with exact repeat rows removed."""
+    return C.deduplicate(read_staging(spark, data_dir))
+
+
+def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULLs, empties, distinct values, min and max of every staging column."""
+    return C.profile(read_staging(spark, data_dir))
+
+
+def staging_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per load rule; the violating rows are written to a quarantine table."""
+    quarantine_path = run_folder(spark, "rule-quarantine")
+    C.violating_rows(read_staging(spark, data_dir)).write.mode("errorifexists").parquet(quarantine_path)
+    return C.rule_counts(spark.read.parquet(quarantine_path))
+
+
+def dense_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense ordered bigint ids for the distinct normalised customer e-mails."""
+    return C.email_ids(read_staging(spark, data_dir))
