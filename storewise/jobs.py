@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storewise.plans import analytics as A
 from storewise.plans import checks as C
 from storewise.plans import marts as M
 from storewise.plans import star as S
@@ -195,3 +196,81 @@ def staging_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ordered bigint ids for the distinct normalised customer e-mails."""
     return C.email_ids(read_staging(spark, data_dir))
+
+
+# ---- analytics ------------------------------------------------------------
+
+
+def calendar_filled_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue for every calendar month from the first to the last sale."""
+    return A.calendar_filled_monthly_sales(read_staging(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per source customer."""
+    return A.customer_rfm(read_staging(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts."""
+    return A.cohort_retention(read_staging(spark, data_dir))
+
+
+def price_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows priced more than three deviations from their category mean."""
+    return A.price_outliers_by_category(read_staging(spark, data_dir))
+
+
+def rating_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of recorded rating and units sold, per category."""
+    return A.rating_sales_correlation(read_staging(spark, data_dir))
+
+
+def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pairs bought together in daily baskets, with support, confidence and lift."""
+    return A.basket_association_rules(read_staging(spark, data_dir))
+
+
+def supplier_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier share of yearly revenue within its country."""
+    return A.supplier_share_by_year(read_staging(spark, data_dir))
+
+
+def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold at more than one unit price."""
+    return A.product_price_changes(read_staging(spark, data_dir))
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five products by revenue in each category."""
+    return A.top_products_by_category(read_staging(spark, data_dir))
+
+
+def store_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store revenue rank and share within its country."""
+    return A.store_rank_in_country(read_staging(spark, data_dir))
+
+
+def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue change."""
+    return A.monthly_revenue_growth(read_staging(spark, data_dir))
+
+
+def running_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and year-to-date revenue per store."""
+    return A.running_store_revenue(read_staging(spark, data_dir))
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by country and category with subtotals and a grand total."""
+    return A.revenue_rollup(read_staging(spark, data_dir))
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue over all subsets of year, category and supplier country."""
+    return A.revenue_cube(read_staging(spark, data_dir))
+
+
+def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category with one column per calendar month."""
+    return A.category_month_pivot(read_staging(spark, data_dir))
