@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from storewise.plans import analytics as A
 from storewise.plans import checks as C
 from storewise.plans import marts as M
+from storewise.plans import publish as P
 from storewise.plans import star as S
-from storewise.sources.staging import read_staging
+from storewise.sources import storage
+from storewise.sources.csv_files import read_csv_drop, write_csv_drop
+from storewise.sources.staging import read_staging, read_table
 from storewise.sources.workspace import run_folder
 
 
@@ -274,3 +277,93 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category with one column per calendar month."""
     return A.category_month_pivot(read_staging(spark, data_dir))
+
+
+# ---- loading and publishing -----------------------------------------------
+
+
+def _warehouse(spark: SparkSession, label: str) -> P.Warehouse:
+    wh = P.Warehouse(spark, run_folder(spark, label))
+    wh.prepare()
+    return wh
+
+
+def csv_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed CSV drop into the typed staging table, quarantining malformed records."""
+    wh = _warehouse(spark, "csv-load")
+    lines = read_table(spark, data_dir, "csv_lines")
+    return P.load_csv_records(wh, lines, f"{wh.root}/quarantine")
+
+
+def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and reload the staging area from the CSV drop; run twice, the table holds one load."""
+    wh = _warehouse(spark, "staging-reload")
+    lines = read_table(spark, data_dir, "csv_lines")
+    P.reload_staging(wh, lines, f"{wh.root}/quarantine-1")
+    return P.reload_staging(wh, lines, f"{wh.root}/quarantine-2")
+
+
+def csv_to_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV drop -> staging -> star -> six published marts; returns the published monthly mart."""
+    wh = _warehouse(spark, "refresh")
+    staging = P.load_csv_records(wh, read_table(spark, data_dir, "csv_lines"), f"{wh.root}/quarantine")
+    star_tables = P.build_star_tables(wh, staging)
+    P.publish_marts(wh, star_tables, mode="overwrite", storage_types=False)
+    return wh.read(wh.reports, "sales_by_time")
+
+
+def staging_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write staging as ten CSV files with headers and load them back."""
+    path = run_folder(spark, "csv-drop")
+    write_csv_drop(read_staging(spark, data_dir), path, files=10)
+    return read_csv_drop(spark, path)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the six dimension tables and then the fact; returns stored row counts."""
+    wh = _warehouse(spark, "star")
+    return P.stored_row_counts(P.build_star_tables(wh, read_staging(spark, data_dir)))
+
+
+def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star as tables and read the fact back as the report job does."""
+    wh = _warehouse(spark, "star-roundtrip")
+    P.build_star_tables(wh, read_staging(spark, data_dir))
+    return P.read_star(wh)["fact_sales"]
+
+
+def report_marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the star, then append the six conformed marts to the report tables."""
+    wh = _warehouse(spark, "reports")
+    P.build_star_tables(wh, read_staging(spark, data_dir))
+    return P.publish_marts(wh, P.read_star(wh), mode="append")
+
+
+def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run load, star and report jobs, then list the namespaces and tables they created."""
+    wh = _warehouse(spark, "catalog")
+    staging = P.load_staging(wh, read_staging(spark, data_dir))
+    P.publish_marts(wh, P.build_star_tables(wh, staging), mode="overwrite")
+    return storage.list_tables(spark, wh.namespaces)
+
+
+def marts_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job stopped after two marts, then rerun to completion; returns stored customer mart."""
+    wh = _warehouse(spark, "rerun")
+    star_tables = P.build_star_tables(wh, read_staging(spark, data_dir))
+    progress = f"{wh.root}/progress-{P.new_run_id()}"
+    P.publish_marts(wh, star_tables, mode="overwrite", progress_dir=progress, max_marts=2, storage_types=False)
+    P.publish_marts(wh, star_tables, mode="overwrite", progress_dir=progress, storage_types=False)
+    return wh.read(wh.reports, "sales_by_customer")
+
+
+def mart_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart converted to its declared storage types."""
+    return storage.conform(sales_by_time(spark, data_dir), "sales_by_time")
+
+
+def sorted_mart_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store mart stored in store_id order with disjoint file key ranges, read back."""
+    path = run_folder(spark, "sorted-store-mart")
+    storage.write_sorted(sales_by_store(spark, data_dir), path, ["store_id"])
+    return spark.read.parquet(path)
