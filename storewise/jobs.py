@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storewise.plans import analytics as A
 from storewise.plans import checks as C
+from storewise.plans import late as L
 from storewise.plans import marts as M
 from storewise.plans import publish as P
 from storewise.plans import star as S
@@ -367,3 +368,69 @@ def sorted_mart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "sorted-store-mart")
     storage.write_sorted(sales_by_store(spark, data_dir), path, ["store_id"])
     return spark.read.parquet(path)
+
+
+# ---- later deliveries -----------------------------------------------------
+
+
+def _late(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_staging(spark, data_dir, "mock_data_late")
+
+
+def staging_merge_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated staging with the late delivery merged in (rows already present skipped)."""
+    path = run_folder(spark, "staging-merge")
+    C.deduplicate(read_staging(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    late = _late(spark, data_dir)
+    L.merge_into_staging(path, late)
+    L.merge_into_staging(path, late)
+    return spark.read.parquet(path)
+
+
+def late_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rows, revenue and resent rows per month already present in the main delivery."""
+    return L.late_rows_by_month(read_staging(spark, data_dir), _late(spark, data_dir))
+
+
+def scd2_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of customer country, postal code and e-mail over both deliveries."""
+    root = run_folder(spark, "customer-history")
+    observations = L.customer_observations(read_staging(spark, data_dir))
+    observations.write.parquet(f"{root}/observations-1")
+    stored_obs = spark.read.parquet(f"{root}/observations-1")
+    L.history_versions(stored_obs).write.parquet(f"{root}/history-1")
+    history, obs = L.merge_history(spark.read.parquet(f"{root}/history-1"), stored_obs, _late(spark, data_dir))
+    history.write.parquet(f"{root}/history-2")
+    obs.write.parquet(f"{root}/observations-2")
+    return spark.read.parquet(f"{root}/history-2")
+
+
+def mart_merge_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mart with the months touched by the late delivery recomputed."""
+    root = run_folder(spark, "monthly-merge")
+    main = read_staging(spark, data_dir)
+    L.monthly_sales(main).write.parquet(f"{root}/mart-1")
+    merged = L.merge_monthly_mart(spark.read.parquet(f"{root}/mart-1"), main, _late(spark, data_dir))
+    merged.write.parquet(f"{root}/mart-2")
+    return spark.read.parquet(f"{root}/mart-2")
+
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source customer ids grouped by shared normalised e-mail, transitively."""
+    both = read_staging(spark, data_dir).unionByName(_late(spark, data_dir))
+    return L.resolve_identities(both)
+
+
+def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact star of the main delivery, then the late delivery appended; returns the fact."""
+    root = run_folder(spark, "star-append")
+    star = S.build_star(read_staging(spark, data_dir), match="exact")
+    for name, df in star.tables.items():
+        df.write.parquet(f"{root}/{name}")
+    dims = {name: spark.read.parquet(f"{root}/{name}") for name in star.dims}
+    fact = spark.read.parquet(f"{root}/fact_sales")
+    added, _, new_fact = L.append_to_star(dims, star.dim_rows, fact, _late(spark, data_dir))
+    for name, df in added.items():
+        df.write.mode("append").parquet(f"{root}/{name}")
+    new_fact.write.mode("append").parquet(f"{root}/fact_sales")
+    return spark.read.parquet(f"{root}/fact_sales")

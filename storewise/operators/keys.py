@@ -65,12 +65,14 @@ def number_rows(
     id_col: str,
     id_type: str = "int",
     group_by: Sequence[str] = (),
-    start: int = 1,
+    start: int | dict[tuple, int] = 1,
 ) -> Numbered:
     """Number rows ``start, start+1, ...`` ascending by ``order_by`` within each ``group_by`` group.
 
     ``group_by`` is for a handful of groups numbered in one pass (for
     example several dimensions tagged in one union); it leads the ordering.
+    ``start`` may map a group key tuple to its first id, so new members can
+    continue an existing numbering; unlisted groups start at 1.
     """
     spark = df.sparkSession
     groups = list(group_by)
@@ -98,7 +100,8 @@ def number_rows(
     for row in sorted(sizes, key=order_key):
         key = tuple(row[g] for g in groups)
         part = row[_PART]
-        offsets.append((part, *key, running[key] - earlier_in_part[part]))
+        first = start.get(key, 1) if isinstance(start, dict) else start
+        offsets.append((part, *key, first + running[key] - earlier_in_part[part]))
         running[key] += row["n"]
         earlier_in_part[part] += row["n"]
     group_fields = [f for f in positioned.schema.fields if f.name in groups]
@@ -117,8 +120,7 @@ def number_rows(
         .select(
             *[positioned[c] for c in ordered.columns],
             (
-                F.lit(start)
-                + offset_df[_OFFSET]
+                offset_df[_OFFSET]
                 + (positioned[_POS] - F.shiftleft(positioned[_PART], 33))
             )
             .cast(id_type)

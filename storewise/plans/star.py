@@ -219,47 +219,83 @@ def _slot_layout(norm: DataFrame, dims: Sequence[Dimension]):
     return slots, layout
 
 
-def build_dimensions(
-    norm: DataFrame, dims: Sequence[Dimension] = DIMENSIONS
-) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Dimensions from normalised staging, numbered together in one pass.
-
-    Every staging row is exploded into one tagged member row per dimension,
-    deduplicated (partially before the shuffle), range-partitioned on (tag,
-    ordering) and numbered once.  Returns the dimensions by table name and
-    their row counts.
-    """
-    slots, layout = _slot_layout(norm, dims)
-    members = F.array(
+def _tagged(dims: Sequence[Dimension], slots, layout, column_for) -> Column:
+    """Array of one tagged struct per dimension, filling each dimension's slots."""
+    return F.array(
         *[
             F.struct(
                 F.lit(dim.name).alias(_TAG),
                 *[
-                    (
-                        F.col(dim.staging_column(_attr_for(layout[dim.name], slot)))
-                        if slot in layout[dim.name].values()
-                        else F.lit(None)
-                    )
-                    .cast(dtype)
-                    .alias(slot)
+                    (column_for(dim, _attr_for(layout[dim.name], slot)) if slot in layout[dim.name].values()
+                     else F.lit(None)).cast(dtype).alias(slot)
                     for slot, dtype in slots
                 ],
             )
             for dim in dims
         ]
     )
-    union = norm.select(F.explode(members).alias("m")).select("m.*").distinct()
-    numbered = number_rows(union, [s for s, _ in slots], _ID, "int", group_by=[_TAG])
-    out: dict[str, DataFrame] = {}
-    counts: dict[str, int] = {}
+
+
+def _split(numbered: DataFrame, dims: Sequence[Dimension], layout) -> dict[str, DataFrame]:
+    out = {}
     for dim in dims:
         mapping = layout[dim.name]
-        part = numbered.df.filter(F.col(_TAG) == dim.name).select(
+        part = numbered.filter(F.col(_TAG) == dim.name).select(
             *[F.col(mapping[a]).alias(a) for a in dim.grain], F.col(_ID).alias(dim.id_col)
         )
         out[dim.name] = finish_dimension(part, dim)
-        counts[dim.name] = numbered.counts.get((dim.name,), 0)
-    return out, counts
+    return out
+
+
+def build_dimensions(
+    norm: DataFrame, dims: Sequence[Dimension] = DIMENSIONS
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Dimensions from normalised staging, numbered together in one pass.
+
+    Every staging row is exploded into one tagged member row per dimension,
+    deduplicated (partially before the shuffle), range-partitioned on (tag,
+    ordering) and numbered once.  Returns the dimensions by table name and
+    their row counts.
+    """
+    slots, layout = _slot_layout(norm, dims)
+    members = _tagged(dims, slots, layout, lambda dim, a: F.col(dim.staging_column(a)))
+    union = norm.select(F.explode(members).alias("m")).select("m.*").distinct()
+    numbered = number_rows(union, [s for s, _ in slots], _ID, "int", group_by=[_TAG])
+    counts = {dim.name: numbered.counts.get((dim.name,), 0) for dim in dims}
+    return _split(numbered.df, dims, layout), counts
+
+
+def extend_dimensions(
+    norm: DataFrame, existing: dict[str, DataFrame], counts: dict[str, int],
+    dims: Sequence[Dimension] = DIMENSIONS,
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """New members of ``norm`` not yet in the ``existing`` dimensions, with ids after the current ones.
+
+    A member is new when no existing row equals it on the whole grain (NULL
+    equal to NULL).  Ids continue from each dimension's row count (ids are
+    dense, so that is its maximum) in the dimension's own order; existing
+    rows keep their ids.  Returns the new rows per dimension and their counts.
+    """
+    slots, layout = _slot_layout(norm, dims)
+    incoming = norm.select(
+        F.explode(_tagged(dims, slots, layout, lambda dim, a: F.col(dim.staging_column(a)))).alias("m")
+    ).select("m.*").distinct()
+    known = None
+    for dim in dims:
+        rows = existing[dim.name].select(
+            F.explode(_tagged([dim], slots, layout, lambda d, a: F.col(a))).alias("m")
+        ).select("m.*")
+        known = rows if known is None else known.unionByName(rows)
+    keys = [_TAG, *[s for s, _ in slots]]
+    cond = None
+    for k in keys:
+        c = incoming[k].eqNullSafe(known[k])
+        cond = c if cond is None else cond & c
+    fresh = incoming.join(known, cond, "left_anti")
+    start = {(dim.name,): counts.get(dim.name, 0) + 1 for dim in dims}
+    numbered = number_rows(fresh, [s for s, _ in slots], _ID, "int", group_by=[_TAG], start=start)
+    added = {dim.name: numbered.counts.get((dim.name,), 0) for dim in dims}
+    return _split(numbered.df, dims, layout), added
 
 
 def _attr_for(mapping: dict[str, str], slot: str) -> str:
