@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storewise.plans import analytics as A
 from storewise.plans import checks as C
+from storewise.plans import estimates as E
 from storewise.plans import late as L
 from storewise.plans import marts as M
+from storewise.plans import models as Mo
 from storewise.plans import publish as P
 from storewise.plans import star as S
 from storewise.sources import storage
@@ -434,3 +436,46 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
         df.write.mode("append").parquet(f"{root}/{name}")
     new_fact.write.mode("append").parquet(f"{root}/fact_sales")
     return spark.read.parquet(f"{root}/fact_sales")
+
+
+# ---- estimates, samples and models ----------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customer e-mails per month (HyperLogLog++, 1% deviation)."""
+    return E.approx_distinct_customers_by_month(read_staging(spark, data_dir))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile unit price per category."""
+    return E.approx_price_quantiles_by_category(read_staging(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding more than one percent of sale rows."""
+    return E.top_products(read_staging(spark, data_dir))
+
+
+def stratified_store_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible one-percent sample of sale rows, drawn independently in every store."""
+    return E.stratified_store_sample(read_staging(spark, data_dir))
+
+
+def rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted product ratings from catalogue attributes, with a held-out fifth of products."""
+    return Mo.rating_regression(read_staging(spark, data_dir))
+
+
+def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per category forecast for the next three months."""
+    return Mo.monthly_demand_forecast(read_staging(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segments of customers by recency, frequency and spend."""
+    return Mo.customer_segments(read_staging(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommended products per customer from purchase history."""
+    return Mo.product_recommendations(read_staging(spark, data_dir))
