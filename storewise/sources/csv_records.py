@@ -72,16 +72,19 @@ def _convert(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, text.isNotNull() & value.isNull()
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, include_headers: bool = False) -> DataFrame:
     """Typed staging columns plus ``reason`` (NULL for a good record) for every non-header record.
 
     The landing columns (line_id, file_name, line_no, received_at) and the raw
     record are kept so bad records can be quarantined with their origin.
+    ``include_headers`` keeps header records too (judged like any record), for
+    audits that classify every record in one pass.
     """
     width = len(STAGING_COLUMNS)
     record = F.col("record")
     tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_EACH_FIELD), 1)
-    staged = lines.filter(F.col("line_no") != 1).select(
+    body = lines if include_headers else lines.filter(F.col("line_no") != 1)
+    staged = body.select(
         *META_COLUMNS, "record", record.rlike(_WELL_FORMED).alias("__ok"), tokens.alias("__tokens")
     )
     shaped = F.col("__ok") & (F.size("__tokens") == width)
