@@ -266,7 +266,7 @@ def running_store_revenue(staging: DataFrame) -> DataFrame:
         "city",
         "sale_date",
         "daily_revenue",
-        F.sum("daily_revenue").over(year_to_date).alias("ytd_revenue"),
+        F.sum("daily_revenue").over(year_to_date).cast("decimal(31,2)").alias("ytd_revenue"),
     )
 
 
