@@ -56,7 +56,20 @@ def sorted_checkpoint(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Range-partition and sort ``df`` on ``order_by`` and materialise it reliably."""
     checkpoint_root(df.sparkSession)
     ordering = _ordering(order_by)
-    return df.repartitionByRange(*ordering).sortWithinPartitions(*ordering).checkpoint(eager=True)
+    return reliable_checkpoint(df.repartitionByRange(*ordering).sortWithinPartitions(*ordering))
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    The lineage is cut, so a lost executor costs a re-read, not a
+    recomputation.  The rows are not cached first: writing the checkpoint
+    re-reads the finished shuffle output, which is cheaper than building an
+    in-memory cache, and a cached plan would stop adaptive execution from
+    coalescing small partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def number_rows(

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.functions.columns import line_revenue, normalised_email, safe_ratio, trim_spaces
+from storewise.operators.keys import reliable_checkpoint
 from storewise.plans import star as S
 from storewise.sources.staging import STAGING_NAMES
-from storewise.sources.workspace import checkpoint_root
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -41,9 +41,8 @@ def merge_into_staging(target_path: str, source: DataFrame) -> int:
     running the same merge again adds none.
     """
     spark = source.sparkSession
-    checkpoint_root(spark)
     target = spark.read.parquet(target_path)
-    added = new_rows(target, source).checkpoint(eager=True)
+    added = reliable_checkpoint(new_rows(target, source))
     n = added.count()
     if n:
         added.write.mode("append").parquet(target_path)
@@ -199,8 +198,6 @@ def resolve_identities(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
     every round so the lineage stays short; the loop ends when no label
     changes.  The final label is the smallest id of the group.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
     ids = rows.filter(F.col("sale_customer_id").isNotNull()).select(F.col("sale_customer_id").alias("node")).distinct()
     email = normalised_email("customer_email")
     edges = (
@@ -208,9 +205,9 @@ def resolve_identities(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
         .select(F.col("sale_customer_id").alias("node"), email.alias("email"))
         .filter(F.col("email").isNotNull() & (F.col("email") != ""))
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = ids.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    edges = reliable_checkpoint(edges)
+    labels = reliable_checkpoint(ids.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         by_email = edges.join(labels, "node").groupBy("email").agg(F.min("label").alias("email_label"))
         via_email = edges.join(by_email, "email").groupBy("node").agg(F.min("email_label").alias("cand"))
@@ -218,9 +215,11 @@ def resolve_identities(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
             "node", F.least("label", F.coalesce("cand", "label")).alias("label")
         )
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint(eager=True)
+        jumped = reliable_checkpoint(
+            stepped.join(parent, "label", "left").select(
+                "node", F.least("label", F.coalesce("grand", "label")).alias("label")
+            )
+        )
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from storewise.operators.keys import reliable_checkpoint
 from storewise.plans import marts as M
 from storewise.plans import star as S
 from storewise.sources import csv_records, storage
@@ -65,7 +66,7 @@ def load_csv_records(wh: Warehouse, lines: DataFrame, quarantine_path: str, tabl
     The parse is checkpointed so the quarantine and the staging write read
     the same materialised result instead of parsing twice.
     """
-    parsed = csv_records.parse_records(lines).checkpoint(eager=True)
+    parsed = reliable_checkpoint(csv_records.parse_records(lines))
     csv_records.bad_rows(parsed).write.mode("errorifexists").parquet(quarantine_path)
     return load_staging(wh, csv_records.good_rows(parsed), table)
 

@@ -32,7 +32,7 @@ from storewise.functions.columns import full_name, line_revenue, trim_spaces
 from storewise.operators.keys import number_rows
 
 # Largest dimension (in rows) that the fact build will broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 # Staging columns the star reads, and whether they are trimmed first.
 _TRIMMED = [
