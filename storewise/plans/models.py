@@ -120,13 +120,21 @@ def monthly_demand_forecast(staging: DataFrame, horizon: int = 3) -> DataFrame:
     )
     # The target months: one small row per forecast step, broadcast to every category.
     targets = ahead.select("h", "target", F.month("target").alias("moy"))
-    per_category = level.join(overall, "category")
+    # Every category with history is forecast; one without recent sales has level 0.
+    # Category may be NULL, so category joins are NULL-safe.
+    per_category = overall.join(level.withColumnRenamed("category", "__c"),
+                                F.col("category").eqNullSafe(F.col("__c")), "left").select(
+        "category", F.coalesce(F.col("level"), F.lit(0.0)).alias("level"), "overall"
+    )
     horizons = per_category.select(
         "category", "level", "overall", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
     )
+    seasonal = by_moy.withColumnRenamed("category", "__c").withColumnRenamed("moy", "__moy")
+    planned = horizons.join(F.broadcast(targets), "h")
     return (
-        horizons.join(F.broadcast(targets), "h")
-        .join(by_moy, ["category", "moy"], "left")
+        planned.join(
+            seasonal, F.col("category").eqNullSafe(F.col("__c")) & (F.col("moy") == F.col("__moy")), "left"
+        )
         .select(
             "category",
             F.year("target").alias("year"),

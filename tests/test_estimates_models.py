@@ -99,3 +99,48 @@ def test_segments_and_recommendations(spark, sf001):
     per_customer = Counter(r["sale_customer_id"] for r in recs)
     assert per_customer and max(per_customer.values()) <= 10
     assert {r["rank"] for r in recs} <= set(range(1, 11))
+
+
+def test_forecast_matches_row_by_row_computation(spark, sf001):
+    import pandas as pd
+
+    rows = duck(sf001).execute(
+        "SELECT trim(product_category, ' ') AS category, sale_date, sale_quantity FROM mock_data "
+        "WHERE sale_date IS NOT NULL AND sale_date <= current_date"
+    ).df()
+    rows["month"] = pd.to_datetime(rows["sale_date"]).dt.to_period("M")
+    units = rows.groupby(["category", "month"], dropna=False)["sale_quantity"].sum().astype(float)
+    first, last = rows["month"].min(), rows["month"].max()
+    calendar = pd.period_range(first, last, freq="M")
+    per_moy = pd.Series(calendar.month).value_counts()
+    expected = {}
+    for cat, series in units.groupby(level=0, dropna=False):
+        s = series.droplevel(0)
+        level = s[s.index > last - 12].sum() / 12.0
+        overall = s.sum() / len(calendar)
+        for h in (1, 2, 3):
+            target = last + h
+            moy_mean = s[s.index.month == target.month].sum() / per_moy.get(target.month, 1)
+            index = moy_mean / overall if overall > 0 else 1.0
+            key = (None if pd.isna(cat) else cat, target.year, target.month)
+            expected[key] = level * index
+    got = {(r["category"], r["year"], r["month"]): r["forecast_units"]
+           for r in jobs.monthly_demand_forecast(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v))
+
+
+
+def test_segment_features_are_exact_rfm(spark, sf001):
+    expected = {
+        r[0]: (r[1], r[2], r[3])
+        for r in duck(sf001).execute(
+            "SELECT sale_customer_id, CAST(DATE '2025-01-01' - max(sale_date) AS INTEGER), count(DISTINCT sale_date), "
+            "CAST(coalesce(sum(product_price * sale_quantity), 0) AS DECIMAL(31,2)) FROM mock_data "
+            "WHERE sale_customer_id IS NOT NULL AND sale_date <= DATE '2024-12-31' GROUP BY 1"
+        ).fetchall()
+    }
+    got = {r["sale_customer_id"]: (r["recency_days"], r["frequency"], r["monetary"])
+           for r in jobs.customer_segments(spark, sf001).collect()}
+    assert got == expected
