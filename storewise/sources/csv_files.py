@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storewise.sources import csv_records
 from storewise.sources.staging import STAGING_COLUMNS, STAGING_NAMES, STAGING_SCHEMA
 
 # Stand-in for NULL while reading: it never occurs in data, so an unquoted
@@ -67,18 +68,32 @@ def write_csv_drop(df: DataFrame, path: str, files: int = 10) -> None:
 def read_csv_drop(spark: SparkSession, path: str, schema: T.StructType = STAGING_SCHEMA) -> DataFrame:
     """Load every CSV file under ``path`` (headers skipped) into typed staging columns.
 
-    A value that does not fit its column fails the load.
+    Dates may be ``yyyy-MM-dd`` or ``M/d/yyyy``: they are read as text and
+    converted like landed CSV records.  Decimals are rounded half away from
+    zero to their scale.  A value that does not fit its column fails the
+    load, including a date that does not exist.
     """
+    as_text = T.StructType(
+        [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.DateType) else f.dataType, True)
+         for f in schema.fields]
+    )
     df = (
-        spark.read.schema(schema)
+        spark.read.schema(as_text)
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", _NULL_SENTINEL)
-        .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", True)
         .csv(path)
     )
-    return df.select(*STAGING_NAMES)
+    columns = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.DateType):
+            value, bad = csv_records.convert_text(F.col(f.name), f.dataType)
+            message = F.concat(F.lit(f"bad date in {f.name}: "), F.col(f.name))
+            columns.append(F.when(bad, F.raise_error(message)).otherwise(value).alias(f.name))
+        else:
+            columns.append(F.col(f.name))
+    return df.select(*columns).select(*[f.name for f in schema.fields])

@@ -52,7 +52,7 @@ def _field_text(i: int) -> Column:
     )
 
 
-def _convert(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def convert_text(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, is_bad) for one field's text; NULL text is a valid NULL."""
     if isinstance(dtype, T.StringType):
         return text, F.lit(False)
@@ -92,7 +92,7 @@ def parse_records(lines: DataFrame, include_headers: bool = False) -> DataFrame:
         "*", *[F.when(shaped, _field_text(i)).alias(f"__t{i}") for i in range(width)]
     )
     converted = [
-        (name, *_convert(F.col(f"__t{i}"), dtype)) for i, (name, dtype) in enumerate(STAGING_COLUMNS)
+        (name, *convert_text(F.col(f"__t{i}"), dtype)) for i, (name, dtype) in enumerate(STAGING_COLUMNS)
     ]
     first_bad = F.get(
         F.array_compact(F.array(*[F.when(bad, F.lit(f"bad value in {name}")) for name, _, bad in converted])),

@@ -50,19 +50,31 @@ def storage_schema(mart: str) -> T.StructType:
     )
 
 
-def _checked(name: str, kind: str) -> Column:
+def _checked(name: str, kind: str, nulls: str) -> Column:
     spark_type, lo, hi = _KINDS[kind]
     c = F.col(name)
-    if lo is None:
-        return c.cast(spark_type).alias(name)
-    out_of_range = c.isNotNull() & ((c < lo) | (c > hi))
-    message = F.concat(F.lit(f"{name} out of range [{lo}, {hi}]: "), c.cast("string"))
-    return F.when(out_of_range, F.raise_error(message)).otherwise(c).cast(spark_type).alias(name)
-
-
-def conform(mart: DataFrame, name: str) -> DataFrame:
-    """Convert a mart to its declared storage types; out-of-range values fail the job, NULLs stay."""
-    return mart.select(*[_checked(c, k) for c, k in MART_STORAGE[name]])
+    if lo is not None:
+        out_of_range = c.isNotNull() & ((c < lo) | (c > hi))
+        message = F.concat(F.lit(f"{name} out of range [{lo}, {hi}]: "), c.cast("string"))
+        c = F.when(out_of_range, F.raise_error(message)).otherwise(c)
+    c = c.cast(spark_type)
+    if nulls == "error":
+        c = F.when(F.col(name).isNull(), F.raise_error(F.lit(f"{name} is NULL"))).otherwise(c)
+    elif nulls == "default":
+        c = F.coalesce(c, F.lit("" if kind == "text" else 0).cast(spark_type))
+    return c.alias(name)
+
+
+def conform(mart: DataFrame, name: str, nulls: str = "keep") -> DataFrame:
+    """Convert a mart to its declared storage types; out-of-range values fail the job.
+
+    ``nulls`` decides what happens to NULLs, for targets whose columns are
+    not nullable: ``"keep"`` stores them, ``"error"`` fails the job and
+    ``"default"`` stores 0 or the empty string instead.
+    """
+    if nulls not in ("keep", "error", "default"):
+        raise ValueError("nulls must be 'keep', 'error' or 'default'")
+    return mart.select(*[_checked(c, k, nulls) for c, k in MART_STORAGE[name]])
 
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:

@@ -124,3 +124,44 @@ def test_sorted_files_have_disjoint_ranges(spark, sf001):
     for a, b in zip(ranges, ranges[1:]):
         assert a["hi"] < b["lo"]
     assert os.path.basename(ranges[0]["f"])
+
+
+def test_csv_files_accept_both_date_forms_and_reject_bad_ones(spark, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from storewise.sources.csv_files import read_csv_drop
+
+    header = ",".join(STAGING_NAMES)
+    empty = [""] * len(STAGING_NAMES)
+
+    def record(date, price="1.005"):
+        fields = list(empty)
+        fields[STAGING_NAMES.index("id")] = "1"
+        fields[STAGING_NAMES.index("sale_date")] = date
+        fields[STAGING_NAMES.index("product_price")] = price
+        return ",".join(fields)
+
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.csv").write_text("\n".join([header, record("2021-05-14"), record("5/14/2021")]) + "\n")
+    rows = read_csv_drop(spark, str(good)).select("sale_date", "product_price").collect()
+    assert {(str(r[0]), str(r[1])) for r in rows} == {("2021-05-14", "1.01")}
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "b.csv").write_text("\n".join([header, record("2/30/2021")]) + "\n")
+    with pytest.raises(PySparkException):
+        read_csv_drop(spark, str(bad)).collect()
+
+
+def test_conform_null_policies(spark):
+    from pyspark.errors import PySparkException
+    from storewise.sources.storage import conform
+
+    # Made-up monthly row with NULL keys and revenue, like the undated-sales group.
+    row = spark.createDataFrame([(None, None, None, 0, 1, 0.0)],
+                                "year int, month int, total_revenue decimal(31,2), order_count bigint, "
+                                "item_count bigint, avg_items_per_order double")
+    assert conform(row, "sales_by_time").first()["year"] is None
+    assert conform(row, "sales_by_time", nulls="default").first()["total_revenue"] == 0.0
+    with pytest.raises(PySparkException):
+        conform(row, "sales_by_time", nulls="error").collect()
