@@ -87,15 +87,13 @@ def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders and average check per customer."""
-    star = _star(spark, data_dir)
-    return M.sales_by_customer(star.fact, star.dims["dim_customers"])
+    """Revenue, orders and average check per customer (fan-out weighted, only customers numbered)."""
+    return M.sales_by_customer_from_staging(read_staging(spark, data_dir))
 
 
 def sales_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders, items and items per order per calendar month."""
-    star = _star(spark, data_dir)
-    return M.sales_by_time(star.fact, star.dims["dim_time"])
+    """Revenue, orders, items and items per order per calendar month (fan-out weighted, no ids needed)."""
+    return M.sales_by_time_from_staging(read_staging(spark, data_dir))
 
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +115,8 @@ def product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders and average check per seller."""
-    star = _star(spark, data_dir)
-    return M.sales_by_seller(star.fact, star.dims["dim_sellers"])
+    """Revenue, orders and average check per seller (fan-out weighted, only sellers numbered)."""
+    return M.sales_by_seller_from_staging(read_staging(spark, data_dir))
 
 
 # ---- audits and checks ----------------------------------------------------

@@ -12,14 +12,20 @@ The entity marts aggregate the fact on its id first and join the dimension
 afterwards, so only one row per id crosses the join.  The monthly mart must
 join ``dim_time`` first, because distinct order counts per day cannot be
 added up into months.
+
+The ``*_from_staging`` variants give the same monthly, customer and seller
+marts without materialising the lookup fact's fan-out rows (see below).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storewise.functions.columns import safe_ratio
+from storewise.functions.columns import line_revenue, safe_ratio
+from storewise.plans import star as S
 
 MART_NAMES = [
     "sales_by_product",
@@ -156,3 +162,84 @@ def build_marts(star_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "sales_by_supplier": sales_by_supplier(fact, star_tables["dim_suppliers"]),
         "product_quality": product_quality(by_product),
     }
+
+
+# ---- marts straight from staging ------------------------------------------
+#
+# In the lookup fact a sale becomes one row per combination of matching
+# product, supplier and store rows; customers, sellers and dates match at most
+# one row.  The monthly, customer and seller marts therefore equal weighted
+# aggregates of staging, each row weighted by the number of dimension rows its
+# product, supplier and store keys match (1 when a key part is NULL or
+# unmatched).  The fan-out rows, which grow with the product of those counts,
+# are never materialised; the key counts come from distinct dimension members
+# with a map-side combine, and adaptive execution broadcasts them when small.
+
+_W = "__w"
+
+
+def with_fanout_weight(norm: DataFrame) -> DataFrame:
+    """Normalised staging plus ``__w``, the number of lookup-fact rows each staging row becomes."""
+    weighted = norm.withColumn(_W, F.lit(1).cast("long"))
+    for dim in (S.PRODUCTS, S.SUPPLIERS, S.STORES):
+        keys = [dim.staging_column(k) for k in dim.lookup]
+        members = S.dimension_members(norm, dim)
+        present = members.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in dim.lookup]))
+        counts = present.groupBy(*[F.col(k).alias(s) for k, s in zip(dim.lookup, keys)]).agg(
+            F.count(F.lit(1)).alias("__n")
+        )
+        weighted = weighted.join(counts, keys, "left").withColumn(
+            _W, F.col(_W) * F.coalesce(F.col("__n"), F.lit(1))
+        ).drop("__n")
+    return weighted
+
+
+def _weighted_revenue():
+    return F.sum(F.col("total_price") * F.col(_W)).cast("decimal(31,2)").alias("total_revenue")
+
+
+def sales_by_time_from_staging(staging: DataFrame) -> DataFrame:
+    """``sales_by_time`` of the lookup fact, computed from staging without building the star."""
+    norm = with_fanout_weight(S.normalise_staging(staging))
+    rows = norm.select(
+        F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
+        F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W,
+    )
+    return (
+        rows.groupBy("year", "month")
+        .agg(_weighted_revenue(), _orders(), F.sum(_W).alias("item_count"))
+        .select("year", "month", "total_revenue", "order_count", "item_count",
+                safe_ratio("item_count", "order_count").alias("avg_items_per_order"))
+    )
+
+
+def _entity_from_staging(staging: DataFrame, dim, broadcast_rows: int):
+    norm = S.normalise_staging(staging)
+    dims, counts = S.build_dimensions(norm, [dim])
+    table = dims[dim.name]
+    keys = table.select(*[F.col(k).alias(dim.staging_column(k)) for k in dim.lookup], dim.id_col)
+    if counts[dim.name] <= broadcast_rows:
+        keys = F.broadcast(keys)
+    weighted = with_fanout_weight(norm).join(keys, [dim.staging_column(k) for k in dim.lookup], "left")
+    metrics = weighted.select(
+        dim.id_col, F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W
+    ).groupBy(dim.id_col).agg(_weighted_revenue(), _orders())
+    return metrics, table
+
+
+def sales_by_customer_from_staging(staging: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+    """``sales_by_customer`` of the lookup fact; only the customer dimension is numbered."""
+    metrics, customers = _entity_from_staging(staging, S.CUSTOMERS, broadcast_rows)
+    return metrics.join(customers, "customer_id", "left").select(
+        "customer_id", "customer_name", "country", "total_revenue", "order_count",
+        safe_ratio("total_revenue", "order_count").alias("avg_check"),
+    )
+
+
+def sales_by_seller_from_staging(staging: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+    """``sales_by_seller`` of the lookup fact; only the seller dimension is numbered."""
+    metrics, sellers = _entity_from_staging(staging, S.SELLERS, broadcast_rows)
+    return metrics.join(sellers, "seller_id", "left").select(
+        "seller_id", "seller_name", "total_revenue", "order_count",
+        safe_ratio("total_revenue", "order_count").alias("avg_check"),
+    )
