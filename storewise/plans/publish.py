@@ -126,7 +126,7 @@ def publish_marts(
 ) -> DataFrame:
     """Compute the six marts, convert them to storage types and write them to the report tables.
 
-    ``mode="append"`` adds to the tables as the original report job does;
+    ``mode="append"`` adds to the tables and keeps earlier rows (a rerun adds a second copy);
     ``mode="overwrite"`` replaces each table's contents so reruns leave one
     copy.  With ``progress_dir``, each finished mart leaves a marker there and
     a rerun with the same folder skips finished marts, resuming a stopped run.

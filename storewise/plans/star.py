@@ -6,8 +6,7 @@ densely from 1 in a total order (see ``storewise.operators.keys``).
 
 The fact comes in two variants:
 
-* ``lookup`` matches each dimension on its lookup key only, as the original
-  load job does.  Products, suppliers and stores are distinct on more columns
+* ``lookup`` matches each dimension on its lookup key only.  Products, suppliers and stores are distinct on more columns
   than they are matched on, so a sale whose key is held by several dimension
   rows becomes several fact rows, each carrying the full revenue.  NULL key
   parts never match, leaving a NULL id.
@@ -340,7 +339,7 @@ def build_fact(
 ) -> DataFrame:
     """The sales fact: six surrogate ids, unit price as double, quantity and exact line revenue.
 
-    ``match="lookup"`` reproduces the original job (can fan out);
+    ``match="lookup"`` matches on lookup keys only (can fan out);
     ``match="exact"`` gives one row per staging row.  Dimensions that cannot
     fan out are joined first so the multiplied rows travel through fewer
     shuffles.  A dimension is broadcast only when its counted rows
