@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from storewise.llm.components import connected_groups
 from storewise.llm.rows import column, packed, unpacked
-from storewise.llm.word_hashes import hash_words, lower_bytes
+from storewise.llm.word_hashes import earlier_copies, hash_words, lower_bytes
 from storewise.sources.workspace import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -74,7 +74,7 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, texts: int) -> np.n
     if texts > TEXTS_AT_ONCE:
         raise ValueError(f"at most {TEXTS_AT_ONCE} texts at once")
     signatures = np.zeros((texts, COORDINATES), np.uint16)
-    column_of = _columns(elements, owner)
+    column_of = _mixed(elements ^ _mixed(earlier_copies(elements, owner).astype(np.uint64), 6))
     darts = COORDINATES * (np.log(COORDINATES) + 4)  # all coordinates are hit, but for one text in fifty
     while len(owner):
         last_rank = (darts / np.bincount(owner, minlength=texts).clip(1))[owner]
@@ -102,17 +102,6 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, texts: int) -> np.n
     return signatures
 
 
-def _columns(elements: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """A hash for each element and the how-manieth of its kind in the text it is."""
-    apart = elements ^ _mixed(owner.astype(np.uint64), 5)
-    order = np.argsort(apart, kind="stable")
-    ordered = apart[order]
-    start = np.maximum.accumulate(np.where(np.diff(ordered, prepend=~ordered[:1]) != 0, np.arange(len(order)), 0))
-    copy = np.empty(len(order), np.uint64)
-    copy[order] = np.arange(len(order)) - start
-    return _mixed(elements ^ _mixed(copy, 6))
-
-
 def _signature(text: Column) -> Column:
     @F.pandas_udf("binary")
     def sign(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewise.llm import decontamination, mixing, near_duplicates, quality, rule_outliers, secrets, toxicity, warc
+from storewise.llm import decontamination, language_model, mixing, near_duplicates, quality, rule_outliers, secrets, toxicity, warc
 from storewise.sources.workspace import run_folder
 
 
@@ -57,6 +57,15 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_documents(docs).drop("text")
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a model of nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.score_texts(docs, held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected quality grade of every document, and whether it is accepted for training."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")

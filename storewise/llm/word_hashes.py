@@ -33,3 +33,14 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         values = values * (2 * (place >> 6) + 1).astype(np.uint64)
     owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
     return np.add.reduceat(values, first), owner, starts, ends, joined
+
+
+def earlier_copies(elements: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """How many equal elements of the same text stand before each element."""
+    apart = elements ^ (owner.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    order = np.argsort(apart, kind="stable")
+    ordered = apart[order]
+    start = np.maximum.accumulate(np.where(np.diff(ordered, prepend=~ordered[:1]) != 0, np.arange(len(order)), 0))
+    copies = np.empty(len(order), np.int64)
+    copies[order] = np.arange(len(order)) - start
+    return copies
