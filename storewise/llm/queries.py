@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewise.llm import decontamination, language_model, mixing, near_duplicates, quality, rule_outliers, secrets, toxicity, warc
+from storewise.llm import decontamination, language_model, mixing, near_duplicates, quality, repeated_text, rule_outliers, secrets, toxicity, warc
 from storewise.sources.workspace import run_folder
 
 
@@ -73,6 +73,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select_quality(docs, model).drop("text")
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeated_text(docs).drop("kept")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat benchmark text, and the items they are from."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
