@@ -4,8 +4,9 @@ Every shingle owns a region as wide as its count. Darts, thrown by hashing, fall
 order of rank; each belongs to one coordinate of the signature, and the earliest dart of a coordinate is
 its value. Two texts agree in a coordinate with the probability of their weighted Jaccard similarity.
 
-Texts that share a band of coordinates are compared with one leader of the band, never all with all, and
-links are joined to groups. What isn't linked to its leader is compared again among the rest.
+Texts that share a band of coordinates meet in a task, a bounded number of them at a time. Each is linked to
+the text before it that its signature resembles most, so there are never more links than texts in a band.
+Parts of a crowded band share one text. Links are checked on the shingles and joined to groups.
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, BAND_SIZE = 25, 5
 COORDINATES = BANDS * BAND_SIZE
-#: Bands with at most so many texts left are compared among themselves.
-SMALL_BAND = 8
+#: Texts of a band that are compared with each other in one go.
+BAND_TEXTS = 400
 #: Texts whose darts are thrown together.
 TEXTS_AT_ONCE = 128
 #: Agreement beyond which a signature alone decides; between these the shingles are compared.
-SURELY_DIFFERENT, SURELY_SIMILAR = 0.55, 0.97
+SURELY_DIFFERENT, SURELY_SIMILAR = 0.65, 0.97
 
 #: Chances that a cell has at most 0, 1, 2, ... darts.
 _POISSON = np.cumsum([exp(-1) / factorial(k) for k in range(12)])
@@ -130,12 +131,20 @@ def _band_keys(signatures: pd.Series) -> pd.Series:
     return pd.Series(list(keys.view(np.int64)))
 
 
-@F.pandas_udf(T.DoubleType())
-def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-    if not len(left):
-        return pd.Series([], dtype=float)
-    a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(left), COORDINATES) for x in (left, right))
-    return pd.Series((a == b).mean(axis=1))
+@F.pandas_udf(T.ArrayType(T.StructType().add("a", T.LongType()).add("b", T.LongType()).add("agreement", T.DoubleType())))
+def _closest(texts: pd.Series, signatures: pd.Series) -> pd.Series:
+    """For every text of a list, the one before it that agrees with it in most coordinates."""
+    links = []
+    for ids, signed in zip(texts, signatures, strict=True):
+        rows = np.frombuffer(b"".join(signed), np.uint16).reshape(len(ids), COORDINATES)
+        found = []
+        for i in range(1, len(ids)):
+            same = np.count_nonzero(rows[:i] == rows[i], axis=1)
+            j = int(same.argmax())
+            if same[j] >= SURELY_DIFFERENT * COORDINATES:
+                found.append({"a": max(ids[i], ids[j]), "b": min(ids[i], ids[j]), "agreement": same[j] / COORDINATES})
+        links.append(found)
+    return pd.Series(links, dtype=object)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -150,18 +159,8 @@ def shingle_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=float)
 
 
-def _similar_pairs(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of text ids whose similarity is at least ``least``."""
-    left, right = (
-        signatures.select(F.col("text_id").alias(side), F.col("signature").alias(f"{side}_signature")) for side in "ab"
-    )
-    guessed = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", _agreement("a_signature", "b_signature").alias("agreement"))
-        .where(F.col("agreement") >= SURELY_DIFFERENT)
-        .checkpoint()
-    )
+def _checked(guessed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The links whose texts have a similarity of at least ``least``."""
     unsure = guessed.where(F.col("agreement") < SURELY_SIMILAR)
     needed = unsure.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     chosen = texts.join(needed, "text_id").dropDuplicates(["text_id"])
@@ -184,48 +183,28 @@ def similar_texts(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame
         .dropDuplicates(["text_id"])
         .checkpoint()
     )
-    members = signatures.select("text_id", F.explode(_band_keys("signature")).alias("band"))
-    links = None
-    while True:
-        # which text leads a band differs by band, so that a text meets many leaders
-        rank = F.col("text_id").bitwiseXOR(F.xxhash64("band"))
-        bands = members.groupBy("band").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-        members = (
-            members.join(bands, "band")
-            .select("band", "text_id", "n", F.col("first").bitwiseXOR(F.xxhash64("band")).alias("leader"))
-            .checkpoint()
-        )
-        if members.isEmpty():
-            break
-        small = members.where(F.col("n") <= SMALL_BAND)
-        pairs = (
-            members.where(F.col("n") > SMALL_BAND)
-            .select(F.col("text_id").alias("a"), F.col("leader").alias("b"))
-            .union(small.select(F.col("text_id").alias("a"), "band").join(small.select(F.col("text_id").alias("b"), "band"), "band").select("a", "b"))
-            .where("a != b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            .distinct()
-        )
-        found = _similar_pairs(pairs, signatures, texts, least)
-        links = (found if links is None else links.union(found)).checkpoint()
-        groups = connected_groups(links).checkpoint()
-        # one text of each group goes on in each band, without the leader's group
-        rest = members.where(F.col("n") > SMALL_BAND)
-        of_text = groups.withColumnRenamed("node", "text_id")
-        of_leader = groups.select(F.col("node").alias("leader"), F.col("root").alias("leader_root"))
-        members = (
-            rest.join(of_text, "text_id", "left")
-            .join(of_leader, "leader", "left")
-            .withColumn("root", F.coalesce("root", "text_id"))
-            .where(F.col("root") != F.coalesce("leader_root", "leader"))
-            .groupBy("band", "root")
-            .agg(F.min("text_id").alias("text_id"))
-            .select("text_id", "band")
-            .checkpoint()
-        )
-    if links is None:
-        return signatures.select(F.col("text_id").alias("node"), F.col("text_id").alias("root")).limit(0)
-    return groups
+    members = signatures.select("text_id", "signature", F.explode(_band_keys("signature")).alias("band"))
+    # the order within a band differs by band, so that a text meets other texts in each
+    rank = F.col("text_id").bitwiseXOR(F.xxhash64("band"))
+    bands = (
+        members.groupBy("band")
+        .agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+        .withColumn("parts", F.ceil(F.col("n") / BAND_TEXTS))
+    )
+    part = F.when(rank == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("text_id", "band"), "parts"))
+    )
+    links = (
+        members.join(bands, "band")
+        .select("band", F.explode(part).alias("part"), F.struct(rank.alias("rank"), "text_id", "signature").alias("text"))
+        .groupBy("band", "part")
+        .agg(F.array_sort(F.collect_list("text")).alias("texts"))  # about BAND_TEXTS at most
+        .select(F.inline(_closest("texts.text_id", "texts.signature")))
+        .distinct()
+        .checkpoint()
+    )
+    return connected_groups(_checked(links, texts, least))
 
 
 def group_documents(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
