@@ -167,9 +167,9 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and rows of staging, both facts and the revenue marts."""
     staging = read_staging(spark, data_dir)
     norm = S.normalise_staging(staging)
-    dims, rows = S.build_dimensions(norm)
-    lookup = S.build_fact(norm, dims, "lookup", rows)
-    exact = S.build_fact(norm, dims, "exact", rows)
+    dims, _ = S.build_dimensions(norm)
+    lookup = S.build_fact(norm, dims, "lookup")
+    exact = S.build_fact(norm, dims, "exact")
     marts = M.build_marts({**dims, "fact_sales": lookup})
     return C.revenue_reconciliation(staging, lookup, exact, marts)
 

@@ -32,9 +32,6 @@ _POS = "__pos"
 _PART = "__part"
 _OFFSET = "__offset"
 
-# Guard on the partition-size table that is collected: partitions x groups.
-MAX_SIZE_ROWS = 1_000_000
-
 
 @dataclass
 class Numbered:
@@ -93,14 +90,8 @@ def number_rows(
     positioned = ordered.withColumn(_POS, F.monotonically_increasing_id()).withColumn(
         _PART, F.shiftright(F.col(_POS), 33)
     )
-    sizes = (
-        positioned.groupBy(_PART, *groups)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .limit(MAX_SIZE_ROWS + 1)
-        .collect()
-    )
-    if len(sizes) > MAX_SIZE_ROWS:
-        raise ValueError("too many partition x group combinations to number in one pass")
+    # Groups lead the ordering, so there is one row per partition plus one per group boundary.
+    sizes = positioned.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias("n")).collect()
     # A partition may hold the tail of one group and the head of the next;
     # a row's position counts the earlier groups' rows of its partition too.
     running: dict[tuple, int] = defaultdict(int)

@@ -104,10 +104,10 @@ def cohort_retention(staging: DataFrame) -> DataFrame:
 def price_outliers_by_category(staging: DataFrame) -> DataFrame:
     """Sale rows whose price is more than three population deviations from the category mean.
 
-    The test is exact: with prices in integer cents p, and per category the
+    Prices whose z score is within a millionth of three are tested exactly: with prices in integer cents p, and per category the
     row count n, sum S and sum of squares Q, a row is an outlier when
     ``(n*p - S)^2 > 9 * (n*Q - S^2)`` and the variance ``n*Q - S^2`` is
-    positive.  Only the reported z score is computed in floating point.
+    positive.  Should these numbers exceed 38 digits, the z score decides.
     """
     rows = staging.filter(F.col("product_price").isNotNull() & F.col("product_category").isNotNull()).select(
         "id", "product_name", trim_spaces("product_category").alias("category"), "product_price", "sale_date"
@@ -117,16 +117,20 @@ def price_outliers_by_category(staging: DataFrame) -> DataFrame:
     stats = rows.groupBy("category").agg(
         F.count(F.lit(1)).cast("decimal(38,0)").alias("__n"),
         F.sum(cents).alias("__s"),
-        F.sum(cents * cents).alias("__q"),
+        F.try_sum(F.try_multiply(cents, cents)).alias("__q"),
+        F.min(price).alias("__least"),
+        F.max(price).alias("__most"),
         F.avg(price).alias("__mean"),
         F.stddev_pop(price).alias("__sd"),
     )
-    spread = F.col("__n") * F.col("__q") - F.col("__s") * F.col("__s")
-    gap = F.col("__n") * cents - F.col("__s")
+    spread = F.try_subtract(F.try_multiply("__n", "__q"), F.try_multiply("__s", "__s"))
+    gap = F.try_subtract(F.try_multiply(F.col("__n"), cents), F.col("__s"))
+    exact = F.try_multiply(gap, gap) > F.try_multiply(spread, F.lit(9).cast("decimal(1,0)"))
     z = (price - F.col("__mean")) / F.col("__sd")
     return (
         rows.join(stats, "category")
-        .filter((spread > 0) & (gap * gap > spread * 9))
+        .filter(F.col("__most") > F.col("__least"))
+        .filter(F.when(F.abs(F.abs(z) - 3) > 1e-6, F.abs(z) > 3).otherwise(F.coalesce(exact, F.abs(z) > 3)))
         .select("id", "product_name", "category", "product_price", "sale_date", z.alias("z"))
     )
 
@@ -144,9 +148,12 @@ def rating_sales_correlation(staging: DataFrame) -> DataFrame:
         F.covar_pop(x, y).alias("__cov"),
         F.stddev_pop(x).alias("__sx"),
         F.stddev_pop(y).alias("__sy"),
+        (F.max(x) > F.min(x)).alias("__x_varies"),
+        (F.max(y) > F.min(y)).alias("__y_varies"),
     )
     # Guarded division: no correlation for one product or a constant variable.
-    defined = (F.col("products") >= 2) & (F.col("__sx") > 0) & (F.col("__sy") > 0)
+    # Deviations of equal values can come out slightly above zero, so the extremes decide.
+    defined = F.col("__x_varies") & F.col("__y_varies")
     corr = F.when(defined, F.col("__cov") / (F.col("__sx") * F.col("__sy")))
     return stats.select("category", "products", corr.cast("double").alias("corr"))
 

@@ -230,7 +230,7 @@ RULE_TEXT_COLUMNS = [
 ]
 
 # Leading or trailing space, tab or no-break space.
-_EDGE_BLANK = "^[ \\t\\u00a0]|[ \\t\\u00a0]$"
+_EDGE_BLANK = "^[ \\t\\u00a0]|[ \\t\\u00a0]\\z"
 
 RULE_NAMES = [
     "null_id",

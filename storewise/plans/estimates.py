@@ -7,7 +7,7 @@ a small sketch and only sketches are shuffled, whatever the group size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.functions.columns import normalised_email, trim_spaces
@@ -50,15 +50,30 @@ def top_products(staging: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("est_rows") > total * F.lit(share))
 
 
-def stratified_store_sample(staging: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept with probability ``fraction`` independently, so every store stratum is sampled alike.
+def stratified_store_sample(staging: DataFrame, every: int = 100, seed: int = 42, bucket_rows: int = 5_000) -> DataFrame:
+    """One of ``every`` rows of each store (trimmed name and city), to within one row.
 
-    The draw is seeded per partition, so the same input and seed give the
-    same sample, and a lost partition recomputes the same draws.  Strata are
-    (trimmed store name, trimmed city) and need no coordination: independent
-    Bernoulli draws sample each stratum separately by construction.
+    The rows of a store are ordered by a seeded hash of the whole row, and every ``every``-th is kept,
+    counting from a place that depends on the store.  So the sample is the same however the input is
+    split.  Rows are numbered in buckets of the hash, so a large store is not numbered by one task.
     """
-    return staging.filter(F.rand(seed) < fraction).select(*STAGING_NAMES)
+    names = [trim_spaces("store_name"), trim_spaces("store_city")]
+    store = F.xxhash64(*[part for n in names for part in (n.isNull(), F.coalesce(n, F.lit("")))])
+    rows = staging.select(
+        F.struct(*STAGING_NAMES).alias("row"),
+        store.alias("store"),
+        F.xxhash64(F.lit(seed), *STAGING_NAMES).alias("hash"),
+    )
+    buckets = staging.count() // bucket_rows + 1
+    rows = rows.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    before = Window.partitionBy("store").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy("store", "bucket").count().select(
+        "store", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")
+    )
+    within = F.row_number().over(Window.partitionBy("store", "bucket").orderBy("hash"))
+    numbered = rows.withColumn("within", within).join(earlier, ["store", "bucket"])
+    first = F.pmod(F.xxhash64("store", F.lit(seed)), F.lit(every))
+    return numbered.filter((F.col("earlier") + F.col("within")) % every == first).select("row.*")
 
 
 def store_stratum(staging: DataFrame) -> DataFrame:

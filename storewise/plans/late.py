@@ -188,7 +188,7 @@ def merge_history(history: DataFrame, observations: DataFrame, increment: DataFr
 # ---- identity resolution --------------------------------------------------
 
 
-def resolve_identities(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_identities(rows: DataFrame) -> DataFrame:
     """Group source customer ids linked by a shared normalised e-mail, transitively.
 
     Connected components by minimum-label propagation over the id-e-mail
@@ -208,7 +208,8 @@ def resolve_identities(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     edges = reliable_checkpoint(edges)
     labels = reliable_checkpoint(ids.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         by_email = edges.join(labels, "node").groupBy("email").agg(F.min("label").alias("email_label"))
         via_email = edges.join(by_email, "email").groupBy("node").agg(F.min("email_label").alias("cand"))
         stepped = labels.join(via_email, "node", "left").select(
@@ -224,10 +225,6 @@ def resolve_identities(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").cast("int").alias("sale_customer_id"),
@@ -250,8 +247,7 @@ def append_to_star(
     rows).
     """
     norm = S.normalise_staging(increment)
-    added, added_counts = S.extend_dimensions(norm, dims, counts)
+    added, _ = S.extend_dimensions(norm, dims, counts)
     updated = {name: dims[name].unionByName(added[name]) for name in dims}
-    rows = {name: counts[name] + added_counts[name] for name in dims}
-    new_fact = S.build_fact(norm, updated, "exact", rows)
+    new_fact = S.build_fact(norm, updated, "exact")
     return added, updated, new_fact

@@ -213,13 +213,10 @@ def sales_by_time_from_staging(staging: DataFrame) -> DataFrame:
     )
 
 
-def _entity_from_staging(staging: DataFrame, dim, broadcast_rows: int):
+def _entity_from_staging(staging: DataFrame, dim):
     norm = S.normalise_staging(staging)
-    dims, counts = S.build_dimensions(norm, [dim])
-    table = dims[dim.name]
+    table = S.build_dimension(norm, dim)
     keys = table.select(*[F.col(k).alias(dim.staging_column(k)) for k in dim.lookup], dim.id_col)
-    if counts[dim.name] <= broadcast_rows:
-        keys = F.broadcast(keys)
     weighted = with_fanout_weight(norm).join(keys, [dim.staging_column(k) for k in dim.lookup], "left")
     metrics = weighted.select(
         dim.id_col, F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W
@@ -227,18 +224,18 @@ def _entity_from_staging(staging: DataFrame, dim, broadcast_rows: int):
     return metrics, table
 
 
-def sales_by_customer_from_staging(staging: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+def sales_by_customer_from_staging(staging: DataFrame) -> DataFrame:
     """``sales_by_customer`` of the lookup fact; only the customer dimension is numbered."""
-    metrics, customers = _entity_from_staging(staging, S.CUSTOMERS, broadcast_rows)
+    metrics, customers = _entity_from_staging(staging, S.CUSTOMERS)
     return metrics.join(customers, "customer_id", "left").select(
         "customer_id", "customer_name", "country", "total_revenue", "order_count",
         safe_ratio("total_revenue", "order_count").alias("avg_check"),
     )
 
 
-def sales_by_seller_from_staging(staging: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
+def sales_by_seller_from_staging(staging: DataFrame) -> DataFrame:
     """``sales_by_seller`` of the lookup fact; only the seller dimension is numbered."""
-    metrics, sellers = _entity_from_staging(staging, S.SELLERS, broadcast_rows)
+    metrics, sellers = _entity_from_staging(staging, S.SELLERS)
     return metrics.join(sellers, "seller_id", "left").select(
         "seller_id", "seller_name", "total_revenue", "order_count",
         safe_ratio("total_revenue", "order_count").alias("avg_check"),

@@ -7,13 +7,14 @@ executors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storewise.functions.columns import line_revenue, trim_spaces
-from storewise.plans.analytics import RFM_AS_OF
 
 SEED = 42
 
@@ -80,20 +81,22 @@ def _best_shrink(rows, mean: float) -> float:
 # ---- demand forecast ------------------------------------------------------
 
 
-def monthly_units(staging: DataFrame) -> DataFrame:
-    """Units sold per trimmed category and calendar month, up to the current date.
+def last_month(staging: DataFrame) -> dt.date | None:
+    """The last day of the month by which 99.9% of the sales were made; the few dated later are typing errors."""
+    return staging.agg(F.last_day(F.percentile_approx("sale_date", 0.999, 100_000))).first()[0]
 
-    Sales dated after today cannot have happened yet; they are typing errors
-    and are left out of the history.
-    """
+
+def monthly_units(staging: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Units sold per trimmed category and calendar month, up to ``as_of`` (default: :func:`last_month`)."""
+    as_of = as_of or last_month(staging)
     return (
-        staging.filter(F.col("sale_date").isNotNull() & (F.col("sale_date") <= F.current_date()))
+        staging.filter(F.col("sale_date") <= F.lit(as_of).cast("date"))
         .groupBy(trim_spaces("product_category").alias("category"), F.trunc("sale_date", "month").alias("month"))
         .agg(F.sum("sale_quantity").cast("double").alias("units"))
     )
 
 
-def monthly_demand_forecast(staging: DataFrame, horizon: int = 3) -> DataFrame:
+def monthly_demand_forecast(staging: DataFrame, horizon: int = 3, as_of: dt.date | None = None) -> DataFrame:
     """Units per category for the ``horizon`` months after the last month of history.
 
     Forecast = recent level x seasonal index: the level is the mean monthly
@@ -101,7 +104,7 @@ def monthly_demand_forecast(staging: DataFrame, horizon: int = 3) -> DataFrame:
     month over all years divided by the overall monthly mean.  Months without
     sales count as zero through the number of calendar months in the range.
     """
-    units = monthly_units(staging)
+    units = monthly_units(staging, as_of)
     span = units.agg(F.min("month").alias("first"), F.max("month").alias("last"))
     calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("m"))
     months_per_moy = calendar.groupBy(F.month("m").alias("moy")).agg(F.count(F.lit(1)).alias("n_moy"))
@@ -151,13 +154,17 @@ def monthly_demand_forecast(staging: DataFrame, horizon: int = 3) -> DataFrame:
 # ---- customer segments ----------------------------------------------------
 
 
-def customer_segments(staging: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
-    """K-means segments of source customers on standardised recency, frequency and spend."""
+def customer_segments(staging: DataFrame, k: int = 4, seed: int = SEED, as_of: dt.date | None = None) -> DataFrame:
+    """K-means segments of source customers on standardised recency, frequency and spend.
+
+    All dated sales count. Recency is in days before ``as_of``, by default the last date of any sale.
+    """
     from pyspark.ml.clustering import KMeans
 
-    rows = staging.filter(F.col("sale_customer_id").isNotNull() & (F.col("sale_date") < F.lit(RFM_AS_OF)))
+    rows = staging.filter(F.col("sale_customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    as_of = as_of or rows.agg(F.max("sale_date")).first()[0]
     rfm = rows.groupBy("sale_customer_id").agg(
-        F.datediff(F.lit(RFM_AS_OF), F.max("sale_date")).cast("double").alias("recency_days"),
+        F.datediff(F.lit(as_of).cast("date"), F.max("sale_date")).cast("double").alias("recency_days"),
         F.countDistinct("sale_date").cast("double").alias("frequency"),
         F.coalesce(F.sum(line_revenue()), F.lit(0)).cast("double").alias("monetary"),
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -150,18 +150,18 @@ def publish_marts(
         if max_marts is not None and len(written) >= max_marts:
             break
         mart = marts[name]
-        stats = mart.agg(
-            F.count(F.lit(1)).alias("rows_written"),
-            (F.sum("total_revenue") if "total_revenue" in mart.columns else F.lit(None)).cast("decimal(38,2)").alias(
-                "total_revenue"
-            ),
-        ).first()
+        totals = Observation()  # taken while the mart is written, so it is computed once
+        revenue = F.sum("total_revenue") if "total_revenue" in mart.columns else F.max(F.lit(None))
+        mart = mart.observe(
+            totals, F.count(F.lit(1)).alias("rows_written"), revenue.cast("decimal(38,2)").alias("total_revenue")
+        )
         stored = storage.conform(mart, name) if storage_types else mart
         stored.write.mode(mode).format("parquet").saveAsTable(wh.name(wh.reports, name))
         if progress_dir:
             spark.createDataFrame([(name,)], "mart string").write.mode("overwrite").parquet(
                 f"{progress_dir}/{name}"
             )
+        stats = totals.get
         written.append((name, stats["rows_written"], stats["total_revenue"]))
     return spark.createDataFrame(written, "mart string, rows_written bigint, total_revenue decimal(38,2)")
 

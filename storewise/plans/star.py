@@ -14,9 +14,8 @@ The fact comes in two variants:
   exactly one fact row per staging row; use it for real revenue figures.
 
 Scale notes: staging is projected to the 18 columns the star reads and
-trimmed once; a dimension is broadcast into the fact only when its row count
-(known after numbering) is under ``broadcast_rows``; larger ones are joined
-by shuffle, where adaptive execution splits hot keys.
+trimmed once; dimensions are joined into the fact as adaptive execution sees
+fit: small ones are broadcast, and hot keys of large ones are split.
 """
 
 from __future__ import annotations
@@ -30,9 +29,6 @@ from pyspark.sql import functions as F
 from storewise.functions.columns import full_name, line_revenue, trim_spaces
 from storewise.operators.keys import number_rows
 
-# Largest dimension (in rows) that the fact build will broadcast.
-DEFAULT_BROADCAST_ROWS = 500_000
-
 # Staging columns the star reads, and whether they are trimmed first.
 _TRIMMED = [
     "customer_first_name",
@@ -312,13 +308,10 @@ def _attach(
     dim_table: DataFrame,
     dim: Dimension,
     match: str,
-    broadcast: bool,
 ) -> DataFrame:
     keys = dim.lookup if match == "lookup" else dim.grain
     prefix = f"__{dim.id_col}_"
     right = dim_table.select(*[F.col(k).alias(prefix + k) for k in keys], F.col(dim.id_col))
-    if broadcast:
-        right = F.broadcast(right)
     conds = []
     for k in keys:
         left_col = F.col(dim.staging_column(k))
@@ -334,25 +327,20 @@ def build_fact(
     norm: DataFrame,
     dims: dict[str, DataFrame],
     match: str = "lookup",
-    dim_rows: dict[str, int] | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The sales fact: six surrogate ids, unit price as double, quantity and exact line revenue.
 
     ``match="lookup"`` matches on lookup keys only (can fan out);
     ``match="exact"`` gives one row per staging row.  Dimensions that cannot
     fan out are joined first so the multiplied rows travel through fewer
-    shuffles.  A dimension is broadcast only when its counted rows
-    (``dim_rows``) are at most ``broadcast_rows``; otherwise it is joined by
-    shuffle and adaptive execution splits skewed keys.
+    shuffles.  Adaptive execution broadcasts a dimension whose measured size
+    allows it and splits the skewed keys of the others.
     """
     if match not in ("lookup", "exact"):
         raise ValueError("match must be 'lookup' or 'exact'")
-    rows = dim_rows or {}
     facts = norm
     for dim in (CUSTOMERS, SELLERS, TIME, SUPPLIERS, STORES, PRODUCTS):
-        small = dim.name in rows and rows[dim.name] <= broadcast_rows
-        facts = _attach(facts, dims[dim.name], dim, match, small)
+        facts = _attach(facts, dims[dim.name], dim, match)
     return facts.select(
         F.col("id").alias("row_id"),
         "supplier_id",
@@ -386,12 +374,11 @@ class Star:
 def build_star(
     staging: DataFrame,
     match: str = "lookup",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> Star:
     """Dimensions and fact from one staging DataFrame."""
     norm = normalise_staging(staging)
     dims, rows = build_dimensions(norm)
-    return Star(dims, build_fact(norm, dims, match, rows, broadcast_rows), rows)
+    return Star(dims, build_fact(norm, dims, match), rows)
 
 
 def star_table_names() -> list[str]:

@@ -23,7 +23,7 @@ from storewise.sources.staging import STAGING_COLUMNS, STAGING_NAMES, STAGING_SC
 # Stand-in for NULL while reading: it never occurs in data, so an unquoted
 # empty field becomes NULL and a quoted empty field stays ''.
 _NULL_SENTINEL = "\u0001"
-_NEEDS_QUOTES = "[,\"\\r\\n]|^[ \\t\\u00a0]|[ \\t\\u00a0]$"
+_NEEDS_QUOTES = "[,\"\\r\\n]|^[ \\t\\u00a0]|[ \\t\\u00a0]\\z"
 
 
 def _field(name: str, dtype: T.DataType) -> Column:

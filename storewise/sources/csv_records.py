@@ -33,10 +33,11 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _EACH_FIELD = rf",({_FIELD})"
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# \z is the very end: $ would also match before a final newline.
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 META_COLUMNS = ["line_id", "file_name", "line_no", "received_at"]
 
@@ -60,7 +61,10 @@ def convert_text(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
         value = F.when(text.rlike(_INT), text.try_cast(dtype))
     elif isinstance(dtype, T.DecimalType):
         limit = 10 ** (dtype.precision - dtype.scale)
-        rounded = F.round(F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,10)")), dtype.scale)
+        # the first digit beyond the scale decides, so that a value is rounded once
+        digits = F.regexp_extract(text, rf"^[+-]?[0-9]*(?:\.[0-9]{{0,{dtype.scale + 1}}})?", 0)
+        exact = F.when(text.rlike(_DECIMAL), digits.try_cast(f"decimal(38,{dtype.scale + 1})"))
+        rounded = F.round(exact, dtype.scale)
         value = F.when(F.abs(rounded) < limit, rounded.cast(dtype))
     elif isinstance(dtype, T.DateType):
         value = (

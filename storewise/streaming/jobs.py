@@ -30,14 +30,20 @@ _BATCH = "batch_id"
 # ---- sources and sinks ----------------------------------------------------
 
 
-def staging_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+def _arriving(spark: SparkSession, schema: T.StructType, landing: str, max_files: int | None) -> DataFrame:
+    """Files under ``landing`` as a stream, at most ``max_files`` per micro-batch if given."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
+
+
+def staging_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Staging rows arriving as Parquet files under ``landing``."""
-    return spark.readStream.schema(STAGING_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
+    return _arriving(spark, STAGING_SCHEMA, landing, max_files)
 
 
-def records_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+def records_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Landed CSV records arriving as Parquet files under ``landing``."""
-    return spark.readStream.schema(CSV_LINES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
+    return _arriving(spark, CSV_LINES_SCHEMA, landing, max_files)
 
 
 def upsert_batches(sink: str) -> Callable[[DataFrame, int], None]:
@@ -82,7 +88,7 @@ def monthly_sales_updates(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_monthly_sales(spark: SparkSession, landing: str, work: str, max_files: int = 1):
+def start_monthly_sales(spark: SparkSession, landing: str, work: str, max_files: int | None = None):
     """Start (or resume from ``work``) the monthly mart stream without waiting for it."""
     updates = monthly_sales_updates(staging_stream(spark, landing, max_files))
     return (
@@ -110,7 +116,7 @@ def monthly_sales_mart(spark: SparkSession, work: str) -> DataFrame:
     )
 
 
-def stream_monthly_sales(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, landing: str, work: str, max_files: int | None = None) -> DataFrame:
     """Maintain the monthly mart over arriving staging rows; returns it after all input."""
     start_monthly_sales(spark, landing, work, max_files).awaitTermination()
     return monthly_sales_mart(spark, work)
@@ -131,7 +137,7 @@ def daily_store_updates(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_store_revenue(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
+def stream_daily_store_revenue(spark: SparkSession, landing: str, work: str, max_files: int | None = None) -> DataFrame:
     """Daily revenue, units and rows per store; back-dated rows update their day whenever they arrive."""
     updates = daily_store_updates(staging_stream(spark, landing, max_files))
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{work}/rows")),
@@ -157,7 +163,7 @@ def customer_spend_updates(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_customer_spend(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
+def stream_customer_spend(spark: SparkSession, landing: str, work: str, max_files: int | None = None) -> DataFrame:
     """Per-customer rows, units, spend and first/last sale, upserted by customer id each batch."""
     updates = customer_spend_updates(staging_stream(spark, landing, max_files))
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{work}/rows")),
@@ -169,7 +175,7 @@ def stream_customer_spend(spark: SparkSession, landing: str, work: str, max_file
 # ---- deduplication --------------------------------------------------------
 
 
-def stream_distinct_rows(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
+def stream_distinct_rows(spark: SparkSession, landing: str, work: str, max_files: int | None = None) -> DataFrame:
     """Pass each distinct full staging row on once; seen rows are kept in streaming state."""
     rows = staging_stream(spark, landing, max_files).dropDuplicates(STAGING_NAMES)
     run_to_end(rows.writeStream.outputMode("append").format("parquet").option("path", f"{work}/rows"),
@@ -190,7 +196,7 @@ def _ingest_batch(work: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def stream_csv_ingest(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, landing: str, work: str, max_files: int | None = None) -> DataFrame:
     """Parse arriving CSV records into staging rows and a quarantine, exactly once per record."""
     lines = records_stream(spark, landing, max_files)
     run_to_end(lines.writeStream.foreachBatch(_ingest_batch(work)), f"{work}/checkpoint")
@@ -215,7 +221,7 @@ def file_audit_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def stream_file_arrival_audit(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
+def stream_file_arrival_audit(spark: SparkSession, landing: str, work: str, max_files: int | None = None) -> DataFrame:
     """Per arriving file: first arrival time, records, headers, good and bad records."""
     updates = file_audit_updates(records_stream(spark, landing, max_files))
     run_to_end(updates.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{work}/rows")),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from storewise import jobs
+from storewise.plans import analytics
 from storewise.plans import analytics_sql as Q
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -45,3 +47,8 @@ def test_top_k_keeps_ties_across_partitions(spark):
     df = spark.createDataFrame(rows, "g string, p string, v int").repartition(4)
     got = {(r["p"], r["rank"]) for r in top_k_per_group(df, ["g"], "v", 2).collect()}
     assert got == {("p1", 1), ("p2", 2), ("p3", 2), ("p4", 2), ("q1", 1)}
+
+
+def test_equal_ratings_have_no_correlation(spark, sf0001):
+    staging = spark.read.parquet(f"{sf0001}/mock_data.parquet").withColumn("product_rating", F.lit("3.70").cast("decimal(3,2)"))
+    assert not analytics.rating_sales_correlation(staging.repartition(7)).filter("corr is not null").count()

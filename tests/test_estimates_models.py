@@ -6,9 +6,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from storewise import jobs
-from tests.conftest import duck
+from storewise.plans import estimates, models
+from tests.conftest import data_root, duck
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -144,3 +146,26 @@ def test_segment_features_are_exact_rfm(spark, sf001):
     got = {r["sale_customer_id"]: (r["recency_days"], r["frequency"], r["monetary"])
            for r in jobs.customer_segments(spark, sf001).collect()}
     assert got == expected
+
+
+def test_store_sample_does_not_depend_on_file_splits(spark):
+    path = f"{data_root()}/sf0.1/mock_data.parquet"
+    samples = []
+    for split in ("128m", "1m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        samples.append(Counter(map(tuple, estimates.stratified_store_sample(spark.read.parquet(path)).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1]
+    kept = Counter((r[25].strip(" ") if r[25] is not None else None, r[27].strip(" ") if r[27] is not None else None)
+                   for r in samples[0].elements())
+    sizes = duck(f"{data_root()}/sf0.1").execute(
+        "SELECT trim(store_name, ' '), trim(store_city, ' '), count(*) FROM mock_data GROUP BY ALL").fetchall()
+    assert all(n // 100 <= kept[name, city] <= -(-n // 100) for name, city, n in sizes)
+
+
+def test_segments_count_every_dated_sale(spark, sf001):
+    staging = spark.read.parquet(f"{sf001}/mock_data.parquet")
+    one = staging.filter("sale_customer_id is not null and sale_date is not null").limit(1)
+    later = one.withColumn("sale_customer_id", F.lit(987654321)).withColumn("sale_date", F.lit("2026-03-01").cast("date"))
+    found = models.customer_segments(staging.unionByName(later)).filter("sale_customer_id = 987654321").collect()
+    assert [r["frequency"] for r in found] == [1]

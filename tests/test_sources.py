@@ -8,9 +8,12 @@ import os
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storewise import jobs
 from storewise.plans import star_sql
+from storewise.sources import csv_records
 from storewise.sources.staging import STAGING_NAMES
 from tests.brute_csv import parse
 from tests.compare import assert_same_rows
@@ -165,3 +168,14 @@ def test_conform_null_policies(spark):
     assert conform(row, "sales_by_time", nulls="default").first()["total_revenue"] == 0.0
     with pytest.raises(PySparkException):
         conform(row, "sales_by_time", nulls="error").collect()
+
+
+def test_numbers_are_whole_fields_and_rounded_once(spark):
+    texts = ["12", "12\n", "1.5\n", "1.004999999996", "-1.005", ".5", "7.", "12345678.999", "x"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    whole, bad_whole = csv_records.convert_text(F.col("t"), T.IntegerType())
+    money, bad_money = csv_records.convert_text(F.col("t"), T.DecimalType(10, 2))
+    rows = frame.select(whole, bad_whole, money.cast("string"), bad_money).collect()
+    assert [r[0] for r in rows] == [12] + [None] * 8
+    assert [r[2] for r in rows] == ["12.00", None, None, "1.00", "-1.01", "0.50", "7.00", "12345679.00", None]
+    assert all(r[1] == (r[0] is None) and r[3] == (r[2] is None) for r in rows)
