@@ -82,8 +82,7 @@ def fact_sales_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and fact rows per product."""
-    star = _star(spark, data_dir)
-    return M.sales_by_product(star.fact, star.dims["dim_products"])
+    return M.sales_by_product_from_staging(read_staging(spark, data_dir))
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,22 +95,24 @@ def sales_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.sales_by_time_from_staging(read_staging(spark, data_dir))
 
 
+def sales_by_time_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart with every sale counted once: the revenue figure for finance."""
+    return M.sales_by_time_from_staging(read_staging(spark, data_dir), each_sale_once=True)
+
+
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and average check per store."""
-    star = _star(spark, data_dir)
-    return M.sales_by_store(star.fact, star.dims["dim_stores"])
+    return M.sales_by_store_from_staging(read_staging(spark, data_dir))
 
 
 def sales_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, fact rows and revenue per fact row per supplier."""
-    star = _star(spark, data_dir)
-    return M.sales_by_supplier(star.fact, star.dims["dim_suppliers"])
+    return M.sales_by_supplier_from_staging(read_staging(spark, data_dir))
 
 
 def product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded rating and reviews next to fact rows sold, per product."""
-    star = _star(spark, data_dir)
-    return M.product_quality(M.sales_by_product(star.fact, star.dims["dim_products"]))
+    return M.product_quality(sales_by_product(spark, data_dir))
 
 
 def sales_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +158,16 @@ def lookup_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.lookup_fanout_keys(read_staging(spark, data_dir))
 
 
+def dim_products_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product lookup keys recorded with different attributes, with every value seen."""
+    return C.product_conflicts(read_staging(spark, data_dir))
+
+
+def staging_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad CSV records per file and kind of fault, with their share of the file."""
+    return C.quarantine_report(read_table(spark, data_dir, "csv_lines"))
+
+
 def fact_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and dangling ids of the lookup fact, per dimension."""
     star = _star(spark, data_dir)
@@ -224,6 +235,11 @@ def price_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.price_outliers_by_category(read_staging(spark, data_dir))
 
 
+def till_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tills charged against price times quantity, per store and month."""
+    return A.till_revenue_gap(read_staging(spark, data_dir))
+
+
 def rating_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of recorded rating and units sold, per category."""
     return A.rating_sales_correlation(read_staging(spark, data_dir))
@@ -348,11 +364,13 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report job stopped after two marts, then rerun to completion; returns stored customer mart."""
+    """Publish two marts, then resume with the same progress folder for the rest; returns the stored customer mart."""
     wh = _warehouse(spark, "rerun")
     star_tables = P.build_star_tables(wh, read_staging(spark, data_dir))
     progress = f"{wh.root}/progress-{P.new_run_id()}"
-    P.publish_marts(wh, star_tables, mode="overwrite", progress_dir=progress, max_marts=2, storage_types=False)
+    P.publish_marts(
+        wh, star_tables, mode="overwrite", progress_dir=progress, names=M.MART_NAMES[:2], storage_types=False
+    )
     P.publish_marts(wh, star_tables, mode="overwrite", progress_dir=progress, storage_types=False)
     return wh.read(wh.reports, "sales_by_customer")
 

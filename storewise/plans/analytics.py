@@ -349,3 +349,27 @@ def basket_association_rules(
         F.col("confidence").cast("double").alias("confidence"),
         F.col("lift").cast("double").alias("lift"),
     )
+
+
+def till_revenue_gap(staging: DataFrame) -> DataFrame:
+    """Charged and expected revenue per store and month, over rows that have both.
+
+    A gap shows discounts or wrong totals, which the marts leave out: they multiply price by quantity.
+    """
+    charged, expected = F.col("charged"), F.col("expected")
+    rows = staging.select(
+        trim_spaces("store_name").alias("store_name"),
+        trim_spaces("store_city").alias("city"),
+        F.year("sale_date").alias("year"),
+        F.month("sale_date").alias("month"),
+        F.col("sale_total_price").alias("charged"),
+        line_revenue().alias("expected"),
+    ).where("charged is not null and expected is not null")
+    return rows.groupBy("store_name", "city", "year", "month").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(charged).cast("decimal(31,2)").alias("charged"),
+        F.sum(expected).cast("decimal(31,2)").alias("expected"),
+        F.sum(charged - expected).cast("decimal(31,2)").alias("gap"),
+        F.count(F.when(charged < expected, 1)).alias("under_rows"),
+        F.count(F.when(charged > expected, 1)).alias("over_rows"),
+    )

@@ -174,3 +174,17 @@ SELECT two.a AS antecedent, two.c AS consequent, two.both_count / n.n AS support
        (CAST(two.both_count AS DOUBLE) / oa.c) / (oc.c / n.n) AS lift
 FROM two JOIN one oa ON two.a = oa.item JOIN one oc ON two.c = oc.item, n
 WHERE two.both_count / n.n >= 0.01 AND CAST(two.both_count AS DOUBLE) / oa.c >= 0.2"""
+
+
+TILL_REVENUE_GAP_SQL = """
+SELECT trim(store_name, ' ') AS store_name, trim(store_city, ' ') AS city, year(sale_date) AS year,
+       month(sale_date) AS month, count(*) AS row_count,
+       CAST(sum(sale_total_price) AS DECIMAL(31,2)) AS charged,
+       CAST(sum(product_price * sale_quantity) AS DECIMAL(31,2)) AS expected,
+       CAST(sum(sale_total_price) - sum(product_price * sale_quantity) AS DECIMAL(31,2)) AS gap,
+       count(*) FILTER (sale_total_price < product_price * sale_quantity) AS under_rows,
+       count(*) FILTER (sale_total_price > product_price * sale_quantity) AS over_rows
+FROM mock_data
+WHERE sale_total_price IS NOT NULL AND product_price IS NOT NULL AND sale_quantity IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""

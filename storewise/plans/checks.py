@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storewise.functions.columns import line_revenue, normalised_email
 from storewise.operators.keys import number_rows
 from storewise.plans import star as S
+from storewise.sources import csv_records
 from storewise.sources.staging import STAGING_COLUMNS, STAGING_NAMES
 
 
@@ -103,20 +104,18 @@ _ORPHAN_DIMS = [
 
 def fact_orphan_ids(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per dimension: fact rows with a NULL id, and fact rows whose id has no dimension row."""
-    frames = []
+    rows = fact.select([dim.id_col for _, dim in _ORPHAN_DIMS])
     for label, dim in _ORPHAN_DIMS:
-        ids = fact.select(F.col(dim.id_col).alias("id"))
-        known = dims[dim.name].select(F.col(dim.id_col).alias("id"), F.lit(True).alias("known"))
-        frames.append(
-            ids.join(known, "id", "left").agg(
-                F.lit(label).alias("dimension"),
-                F.count(F.when(F.col("id").isNull(), 1)).alias("null_id_rows"),
-                F.count(F.when(F.col("id").isNotNull() & F.col("known").isNull(), 1)).alias(
-                    "dangling_id_rows"
-                ),
-            )
+        rows = rows.join(dims[dim.name].select(dim.id_col, F.lit(True).alias(f"known_{label}")), dim.id_col, "left")
+    counts = [
+        F.struct(
+            F.lit(label).alias("dimension"),
+            F.count(F.when(F.col(dim.id_col).isNull(), 1)).alias("null_id_rows"),
+            F.count(F.when(F.col(dim.id_col).isNotNull() & F.col(f"known_{label}").isNull(), 1)).alias("dangling_id_rows"),
         )
-    return _union(frames)
+        for label, dim in _ORPHAN_DIMS
+    ]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def revenue_reconciliation(
@@ -283,3 +282,45 @@ def email_ids(staging: DataFrame) -> DataFrame:
     """Dense bigint ids for distinct normalised e-mails (NULL included), by code point."""
     emails = staging.select(normalised_email("customer_email").alias("email")).distinct()
     return number_rows(emails, ["email"], "email_id", "bigint").df
+
+
+def product_conflicts(staging: DataFrame) -> DataFrame:
+    """Values of each product attribute on which the staging rows of one lookup key differ.
+
+    These are the keys that multiply sales in the lookup fact. NULL counts as a value.
+    """
+    norm = S.normalise_staging(staging).where("product_name is not null and supplier_name is not null")
+    attributes = {"category": "product_category", "avg_rating": "product_rating", "review_count": "product_reviews"}
+    values = F.array(
+        *[
+            F.struct(F.lit(name).alias("attribute"), F.col(source).cast("string").alias("value"))
+            for name, source in attributes.items()
+        ]
+    )
+    seen = (
+        norm.select("product_name", "supplier_name", F.inline(values))
+        .groupBy("product_name", "supplier_name", "attribute", "value")
+        .agg(F.count(F.lit(1)).alias("staging_rows"))
+    )
+    of_key = Window.partitionBy("product_name", "supplier_name", "attribute")  # one row for each value
+    return seen.withColumn("n", F.count(F.lit(1)).over(of_key)).where("n > 1").drop("n")
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Bad records per file and kind of fault, with the records of the file and their share of it."""
+    reason = F.col("reason")
+    kinds = {"bad_integer": (T.IntegerType, T.LongType), "bad_decimal": T.DecimalType, "bad_date": T.DateType}
+    fault = F.when(reason == "malformed quoting", "unbalanced_quotes").when(reason.startswith("expected "), "field_count")
+    for kind, types in kinds.items():
+        columns = [f"bad value in {name}" for name, dtype in STAGING_COLUMNS if isinstance(dtype, types)]
+        fault = fault.when(reason.isin(columns), kind)
+    counts = (
+        csv_records.parse_records(lines)
+        .groupBy("file_name", fault.alias("fault"))
+        .agg(F.count(F.lit(1)).alias("bad_records"))
+    )
+    of_file = F.sum("bad_records").over(Window.partitionBy("file_name"))  # at most six rows a file
+    return counts.withColumn("file_records", of_file).where("fault is not null").select(
+        "file_name", F.col("fault").alias("reason"), "bad_records", "file_records",
+        (F.col("bad_records") / F.col("file_records")).alias("share"),
+    )

@@ -120,3 +120,19 @@ UNION ALL SELECT 'expiry_before_release', count(*) FILTER (WHERE product_expiry_
 DENSE_SURROGATE_IDS_SQL = """
 SELECT email, row_number() OVER (ORDER BY email NULLS FIRST) AS email_id
 FROM (SELECT DISTINCT lower(trim(customer_email, ' ')) AS email FROM mock_data)"""
+
+
+DIM_PRODUCTS_CONFLICTS_SQL = """
+WITH seen AS (
+    SELECT trim(product_name, ' ') AS product_name, trim(supplier_name, ' ') AS supplier_name,
+           unnest(['category', 'avg_rating', 'review_count']) AS attribute,
+           unnest([trim(product_category, ' '), CAST(product_rating AS VARCHAR),
+                   CAST(product_reviews AS VARCHAR)]) AS value
+    FROM mock_data
+    WHERE product_name IS NOT NULL AND supplier_name IS NOT NULL
+)
+SELECT product_name, supplier_name, attribute, value, count(*) AS staging_rows
+FROM seen
+GROUP BY 1, 2, 3, 4
+QUALIFY count(*) OVER (PARTITION BY product_name, supplier_name, attribute) > 1
+"""

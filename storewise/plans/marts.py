@@ -13,8 +13,8 @@ afterwards, so only one row per id crosses the join.  The monthly mart must
 join ``dim_time`` first, because distinct order counts per day cannot be
 added up into months.
 
-The ``*_from_staging`` variants give the same monthly, customer and seller
-marts without materialising the lookup fact's fan-out rows (see below).
+The ``*_from_staging`` variants give the same marts without materialising
+the lookup fact's fan-out rows, numbering one dimension at most (see below).
 """
 
 from __future__ import annotations
@@ -168,20 +168,26 @@ def build_marts(star_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 #
 # In the lookup fact a sale becomes one row per combination of matching
 # product, supplier and store rows; customers, sellers and dates match at most
-# one row.  The monthly, customer and seller marts therefore equal weighted
-# aggregates of staging, each row weighted by the number of dimension rows its
-# product, supplier and store keys match (1 when a key part is NULL or
-# unmatched).  The fan-out rows, which grow with the product of those counts,
+# one row.  The marts therefore equal weighted aggregates of staging, each row
+# weighted by the number of dimension rows its product, supplier and store keys
+# match (1 when a key part is NULL).  A mart of one of these three leaves that
+# dimension out of the weight and joins its rows to the totals of each key.
+# The fan-out rows, which grow with the product of those counts,
 # are never materialised; the key counts come from distinct dimension members
 # with a map-side combine, and adaptive execution broadcasts them when small.
 
 _W = "__w"
 
 
-def with_fanout_weight(norm: DataFrame) -> DataFrame:
-    """Normalised staging plus ``__w``, the number of lookup-fact rows each staging row becomes."""
+def with_fanout_weight(norm: DataFrame, without: S.Dimension | None = None) -> DataFrame:
+    """Normalised staging plus ``__w``, the number of lookup-fact rows each staging row becomes.
+
+    The rows that ``without`` matches don't count.
+    """
     weighted = norm.withColumn(_W, F.lit(1).cast("long"))
     for dim in (S.PRODUCTS, S.SUPPLIERS, S.STORES):
+        if dim is without:
+            continue
         keys = [dim.staging_column(k) for k in dim.lookup]
         members = S.dimension_members(norm, dim)
         present = members.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in dim.lookup]))
@@ -198,9 +204,13 @@ def _weighted_revenue():
     return F.sum(F.col("total_price") * F.col(_W)).cast("decimal(31,2)").alias("total_revenue")
 
 
-def sales_by_time_from_staging(staging: DataFrame) -> DataFrame:
-    """``sales_by_time`` of the lookup fact, computed from staging without building the star."""
-    norm = with_fanout_weight(S.normalise_staging(staging))
+def sales_by_time_from_staging(staging: DataFrame, each_sale_once: bool = False) -> DataFrame:
+    """``sales_by_time`` of the lookup fact, computed from staging without building the star.
+
+    With ``each_sale_once``, that of the exact fact: every staging row counts once.
+    """
+    norm = S.normalise_staging(staging)
+    norm = norm.withColumn(_W, F.lit(1).cast("long")) if each_sale_once else with_fanout_weight(norm)
     rows = norm.select(
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
         F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W,
@@ -213,21 +223,26 @@ def sales_by_time_from_staging(staging: DataFrame) -> DataFrame:
     )
 
 
-def _entity_from_staging(staging: DataFrame, dim):
+def _entity_from_staging(staging: DataFrame, dim: S.Dimension) -> DataFrame:
+    """Rows of ``dim`` with their revenue, orders and fact rows; sales without a whole key form one more."""
     norm = S.normalise_staging(staging)
-    table = S.build_dimension(norm, dim)
-    keys = table.select(*[F.col(k).alias(dim.staging_column(k)) for k in dim.lookup], dim.id_col)
-    weighted = with_fanout_weight(norm).join(keys, [dim.staging_column(k) for k in dim.lookup], "left")
-    metrics = weighted.select(
-        dim.id_col, F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W
-    ).groupBy(dim.id_col).agg(_weighted_revenue(), _orders())
-    return metrics, table
+    sources = [dim.staging_column(k) for k in dim.lookup]
+    whole = reduce(lambda a, b: a & b, [F.col(s).isNotNull() for s in sources])
+    keys = [f"__key_{k}" for k in dim.lookup]
+    metrics = (
+        with_fanout_weight(norm, without=dim)
+        .select(*[F.when(whole, F.col(s)).alias(k) for s, k in zip(sources, keys)],
+                F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W)
+        .groupBy(*keys)
+        .agg(_weighted_revenue(), _orders(), F.sum(_W).alias("sales_count"))
+    )
+    same = reduce(lambda a, b: a & b, [F.col(key) == F.col(k) for key, k in zip(keys, dim.lookup)])
+    return metrics.join(S.build_dimension(norm, dim), same, "left").drop(*keys)
 
 
 def sales_by_customer_from_staging(staging: DataFrame) -> DataFrame:
     """``sales_by_customer`` of the lookup fact; only the customer dimension is numbered."""
-    metrics, customers = _entity_from_staging(staging, S.CUSTOMERS)
-    return metrics.join(customers, "customer_id", "left").select(
+    return _entity_from_staging(staging, S.CUSTOMERS).select(
         "customer_id", "customer_name", "country", "total_revenue", "order_count",
         safe_ratio("total_revenue", "order_count").alias("avg_check"),
     )
@@ -235,8 +250,30 @@ def sales_by_customer_from_staging(staging: DataFrame) -> DataFrame:
 
 def sales_by_seller_from_staging(staging: DataFrame) -> DataFrame:
     """``sales_by_seller`` of the lookup fact; only the seller dimension is numbered."""
-    metrics, sellers = _entity_from_staging(staging, S.SELLERS)
-    return metrics.join(sellers, "seller_id", "left").select(
+    return _entity_from_staging(staging, S.SELLERS).select(
         "seller_id", "seller_name", "total_revenue", "order_count",
         safe_ratio("total_revenue", "order_count").alias("avg_check"),
     )
+
+
+def sales_by_product_from_staging(staging: DataFrame) -> DataFrame:
+    """``sales_by_product`` of the lookup fact; only the product dimension is numbered."""
+    return _entity_from_staging(staging, S.PRODUCTS).select(
+        "product_id", "product_name", "category", "total_revenue", "sales_count", "avg_rating", "review_count"
+    )
+
+
+def sales_by_store_from_staging(staging: DataFrame) -> DataFrame:
+    """``sales_by_store`` of the lookup fact; only the store dimension is numbered."""
+    return _entity_from_staging(staging, S.STORES).select(
+        "store_id", "store_name", "city", "country", "total_revenue", "order_count",
+        safe_ratio("total_revenue", "order_count").alias("avg_check"),
+    )
+
+
+def sales_by_supplier_from_staging(staging: DataFrame) -> DataFrame:
+    """``sales_by_supplier`` of the lookup fact; only the supplier dimension is numbered."""
+    return _entity_from_staging(staging, S.SUPPLIERS).select(
+        "supplier_id", "supplier_name", "country", "total_revenue", "sales_count",
+        safe_ratio("total_revenue", "sales_count").alias("avg_price"),
+    )

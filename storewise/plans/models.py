@@ -61,8 +61,7 @@ def rating_regression(staging: DataFrame, seed: int = SEED) -> DataFrame:
     fit_part, check_part = train.filter(~validation), train.filter(validation)
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(fit_part)
     mean = train.agg(F.avg("actual_rating")).first()[0]
-    checked = model.transform(check_part).select("actual_rating", "prediction").collect()
-    weight = _best_shrink(checked, mean)
+    weight = _best_shrink(model.transform(check_part), mean)
     final = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(train)
     scored = final.transform(filled)
     predicted = F.lit(weight) * F.col("prediction") + F.lit(1 - weight) * F.lit(mean)
@@ -71,11 +70,11 @@ def rating_regression(staging: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
-def _best_shrink(rows, mean: float) -> float:
+def _best_shrink(checked: DataFrame, mean: float) -> float:
     """Weight w in [0, 1] minimising the squared error of w * prediction + (1 - w) * mean."""
-    num = sum((r["prediction"] - mean) * (r["actual_rating"] - mean) for r in rows)
-    den = sum((r["prediction"] - mean) ** 2 for r in rows)
-    return 0.0 if den == 0 else min(1.0, max(0.0, num / den))
+    gap = F.col("prediction") - mean
+    shared, squared = checked.agg(F.sum(gap * (F.col("actual_rating") - mean)), F.sum(gap * gap)).first()
+    return min(1.0, max(0.0, shared / squared)) if squared else 0.0
 
 
 # ---- demand forecast ------------------------------------------------------

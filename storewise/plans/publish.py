@@ -5,13 +5,16 @@ A ``Warehouse`` names three catalog namespaces under one root folder:
 ``reports`` the marts.  The load job writes staging, the star job replaces
 the six dimensions and then the fact, and the report job computes the marts
 from the stored star, converts them to their storage types and publishes
-them.  Every table is Parquet, so later readers get column pruning,
-predicate pushdown and vectorised scans.
+them in key order.  Every table is Parquet, so later readers get column
+pruning, predicate pushdown and vectorised scans.  The files lie under the
+root folder, so what one warehouse returned stays readable after another has
+taken over the table names.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,8 +50,15 @@ class Warehouse:
     def name(self, namespace: str, table: str) -> str:
         return f"{namespace}.{table}"
 
+    def path(self, namespace: str, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{namespace}/{table}"
+
     def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(namespace, table))
+        return self.spark.read.parquet(self.path(namespace, table))
+
+    def write(self, df: DataFrame, namespace: str, table: str, mode: str = "overwrite") -> None:
+        target = df.write.mode(mode).format("parquet").option("path", self.path(namespace, table))
+        target.saveAsTable(self.name(namespace, table))
 
 
 # ---- load -----------------------------------------------------------------
@@ -56,7 +66,7 @@ class Warehouse:
 
 def load_staging(wh: Warehouse, staging: DataFrame, table: str = "mock_data") -> DataFrame:
     """Replace the staging table with ``staging`` and return the stored table."""
-    conform_staging(staging).write.mode("overwrite").format("parquet").saveAsTable(wh.name(wh.staging, table))
+    wh.write(conform_staging(staging), wh.staging, table)
     return wh.read(wh.staging, table)
 
 
@@ -85,8 +95,8 @@ def build_star_tables(wh: Warehouse, staging: DataFrame, match: str = "lookup")
     """Replace the six dimension tables, then the fact, and return the stored tables."""
     star = S.build_star(staging, match=match)
     for dim in S.DIMENSIONS:
-        star.dims[dim.name].write.mode("overwrite").format("parquet").saveAsTable(wh.name(wh.warehouse, dim.name))
-    star.fact.write.mode("overwrite").format("parquet").saveAsTable(wh.name(wh.warehouse, "fact_sales"))
+        wh.write(star.dims[dim.name], wh.warehouse, dim.name)
+    wh.write(star.fact, wh.warehouse, "fact_sales")
     return read_star(wh)
 
 
@@ -113,7 +123,7 @@ def stored_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def declare_report_tables(wh: Warehouse) -> None:
     """Declare the six report tables with their storage schemas if they are missing."""
     for mart in M.MART_NAMES:
-        storage.declare_table(wh.spark, wh.name(wh.reports, mart), storage.storage_schema(mart))
+        storage.declare_table(wh.spark, wh.name(wh.reports, mart), storage.storage_schema(mart), wh.path(wh.reports, mart))
 
 
 def publish_marts(
@@ -121,16 +131,17 @@ def publish_marts(
     star_tables: dict[str, DataFrame],
     mode: str = "append",
     progress_dir: str | None = None,
-    max_marts: int | None = None,
+    names: Sequence[str] = M.MART_NAMES,
     storage_types: bool = True,
 ) -> DataFrame:
-    """Compute the six marts, convert them to storage types and write them to the report tables.
+    """Compute the marts ``names``, convert them to storage types and write them to the report tables.
+
+    Files hold their rows in key order and cover disjoint key ranges.
 
     ``mode="append"`` adds to the tables and keeps earlier rows (a rerun adds a second copy);
     ``mode="overwrite"`` replaces each table's contents so reruns leave one
     copy.  With ``progress_dir``, each finished mart leaves a marker there and
     a rerun with the same folder skips finished marts, resuming a stopped run.
-    ``max_marts`` stops after that many marts have been written in this call.
     ``storage_types=False`` stores the exact result types (decimal revenue,
     double ratios) instead of the declared narrower ones; the tables are
     then replaced, so use it with ``mode="overwrite"``.
@@ -144,19 +155,17 @@ def publish_marts(
     marts = M.build_marts(star_tables)
     done = _finished_marts(spark, progress_dir) if progress_dir else set()
     written = []
-    for name in M.MART_NAMES:
+    for name in names:
         if name in done:
             continue
-        if max_marts is not None and len(written) >= max_marts:
-            break
-        mart = marts[name]
+        mart = storage.sorted_by(marts[name], M.MART_KEYS[name])
         totals = Observation()  # taken while the mart is written, so it is computed once
         revenue = F.sum("total_revenue") if "total_revenue" in mart.columns else F.max(F.lit(None))
         mart = mart.observe(
             totals, F.count(F.lit(1)).alias("rows_written"), revenue.cast("decimal(38,2)").alias("total_revenue")
         )
         stored = storage.conform(mart, name) if storage_types else mart
-        stored.write.mode(mode).format("parquet").saveAsTable(wh.name(wh.reports, name))
+        wh.write(stored, wh.reports, name, mode)
         if progress_dir:
             spark.createDataFrame([(name,)], "mart string").write.mode("overwrite").parquet(
                 f"{progress_dir}/{name}"

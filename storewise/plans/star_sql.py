@@ -178,3 +178,13 @@ FROM (SELECT seller_id, CAST(sum(total_price) AS DECIMAL(31,2)) AS total_revenue
              count(DISTINCT row_id) AS order_count FROM fact_sales GROUP BY seller_id) m
 LEFT JOIN dim_sellers se ON m.seller_id = se.seller_id"""
 )
+
+
+SALES_BY_TIME_EXACT_SQL = """
+SELECT year(sale_date) AS year, month(sale_date) AS month,
+       CAST(sum(product_price * sale_quantity) AS DECIMAL(31,2)) AS total_revenue,
+       count(DISTINCT id) AS order_count, count(*) AS item_count,
+       CASE WHEN count(DISTINCT id) = 0 THEN 0.0 ELSE count(*)::DOUBLE / count(DISTINCT id) END AS avg_items_per_order
+FROM mock_data
+GROUP BY 1, 2
+"""

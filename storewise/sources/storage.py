@@ -77,15 +77,19 @@ def conform(mart: DataFrame, name: str, nulls: str = "keep") -> DataFrame:
     return mart.select(*[_checked(c, k, nulls) for c, k in MART_STORAGE[name]])
 
 
-def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
-    """Store ``df`` as files ordered by ``keys`` (NULLs first) covering disjoint, increasing key ranges.
+def sorted_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` in partitions ordered by ``keys`` (NULLs first) that cover disjoint key ranges.
 
-    Range partitioning gives each file one slice of the key space; sorting
-    within it orders the rows, so readers can skip files by their min/max
-    statistics.
+    Written to files, each holds one slice of the key space in order, so
+    readers can skip files by their min/max statistics.
     """
     ordering = [F.col(k).asc_nulls_first() for k in keys]
-    df.repartitionByRange(*ordering).sortWithinPartitions(*ordering).write.mode(mode).parquet(path)
+    return df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+
+
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
+    """Store ``df`` as files in key order, see :func:`sorted_by`."""
+    sorted_by(df, keys).write.mode(mode).parquet(path)
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -94,10 +98,27 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}{where}")
 
 
-def declare_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Declare an empty Parquet table with ``schema`` unless it exists."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, source="parquet", schema=schema)
+def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> None:
+    """Declare a Parquet table with ``schema`` over the files in ``path``.
+
+    A declaration of the same name over other files gives way; its files stay.
+    One over the same files must have the same types.
+    """
+    if spark.catalog.tableExists(name):
+        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if _bare(about["Location"]) == _bare(path):
+            if [f.dataType for f in spark.table(name).schema] != [f.dataType for f in schema]:
+                raise ValueError(f"{name} is stored with other types than declared")
+            return
+        if about["Type"] != "EXTERNAL":
+            raise ValueError(f"{name} exists and owns its files; it is not replaced")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
+def _bare(location: str) -> str:
+    """A location without its scheme, so that ``file:/x`` equals ``/x``."""
+    return location.split(":", 1)[-1].strip("/")
 
 
 def list_tables(spark: SparkSession, namespaces: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ CASES = [
     (jobs.customer_rfm, Q.CUSTOMER_RFM_SQL),
     (jobs.cohort_retention, Q.COHORT_RETENTION_SQL),
     (jobs.price_outliers_by_category, Q.PRICE_OUTLIERS_BY_CATEGORY_SQL),
+    (jobs.till_revenue_gap, Q.TILL_REVENUE_GAP_SQL),
     (jobs.rating_sales_correlation, Q.RATING_SALES_CORRELATION_SQL),
     (jobs.basket_association_rules, Q.BASKET_ASSOCIATION_RULES_SQL),
     (jobs.supplier_share_by_year, Q.SUPPLIER_SHARE_BY_YEAR_SQL),

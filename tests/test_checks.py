@@ -6,6 +6,7 @@ import pytest
 
 from storewise import jobs
 from storewise.plans import checks_sql as Q
+from storewise.plans.checks import quarantine_report
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -15,6 +16,7 @@ CASES = [
     (jobs.mart_preview, Q.MART_PREVIEW_SQL),
     (jobs.staging_load_audit, Q.STAGING_LOAD_AUDIT_SQL),
     (jobs.lookup_fanout_keys, Q.LOOKUP_FANOUT_KEYS_SQL),
+    (jobs.dim_products_conflicts, Q.DIM_PRODUCTS_CONFLICTS_SQL),
     (jobs.fact_orphan_ids, Q.FACT_ORPHAN_IDS_SQL),
     (jobs.revenue_reconciliation, Q.REVENUE_RECONCILIATION_SQL),
     (jobs.staging_exact_duplicates, Q.STAGING_EXACT_DUPLICATES_SQL),
@@ -51,3 +53,16 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, sf001):
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
     ids = sorted(r["i"] for r in one)
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_quarantine_report_names_the_first_fault(spark):
+    # records made up for the test
+    good = "7" + "," * 49
+    records = ["header", good, good, '"' + good, "a,b", "x" + "," * 49, good + ",", good[:-1] + '"' + "," + '"']
+    lines = spark.createDataFrame(
+        [("a.csv", i + 1, r) for i, r in enumerate(records)], "file_name string, line_no int, record string"
+    ).selectExpr("cast(line_no as long) as line_id", "file_name", "line_no", "cast(null as timestamp) as received_at", "record")
+    found = {r["reason"]: (r["bad_records"], r["file_records"], r["share"]) for r in quarantine_report(lines).collect()}
+    assert found == {
+        "unbalanced_quotes": (1, 7, 1 / 7), "field_count": (3, 7, 3 / 7), "bad_integer": (1, 7, 1 / 7)
+    }

@@ -179,3 +179,15 @@ def test_numbers_are_whole_fields_and_rounded_once(spark):
     assert [r[0] for r in rows] == [12] + [None] * 8
     assert [r[2] for r in rows] == ["12.00", None, None, "1.00", "-1.01", "0.50", "7.00", "12345679.00", None]
     assert all(r[1] == (r[0] is None) and r[3] == (r[2] is None) for r in rows)
+
+
+def test_results_stay_readable_after_later_jobs(spark, odd):
+    earlier = jobs.star_roundtrip(spark, odd)
+    rows = earlier.count()
+    jobs.star_schema_build(spark, odd)
+    assert earlier.count() == rows
+    refreshed = jobs.csv_to_marts_refresh(spark, odd)
+    months = refreshed.count()
+    jobs.report_marts_publish(spark, odd)
+    assert refreshed.count() == months
+    assert dict(spark.table("reports.sales_by_time").dtypes)["total_revenue"] == "double"

@@ -21,6 +21,7 @@ CASES = [
     (jobs.sales_by_product, Q.SALES_BY_PRODUCT_SQL),
     (jobs.sales_by_customer, Q.SALES_BY_CUSTOMER_SQL),
     (jobs.sales_by_time, Q.SALES_BY_TIME_SQL),
+    (jobs.sales_by_time_exact, Q.SALES_BY_TIME_EXACT_SQL),
     (jobs.sales_by_store, Q.SALES_BY_STORE_SQL),
     (jobs.sales_by_supplier, Q.SALES_BY_SUPPLIER_SQL),
     (jobs.product_quality, Q.PRODUCT_QUALITY_SQL),
