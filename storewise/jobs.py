@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storewise.operators.keys import reliable_checkpoint
 from storewise.plans import analytics as A
 from storewise.plans import checks as C
 from storewise.plans import estimates as E
@@ -130,22 +131,12 @@ def staging_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the date, product, customer and seller dimensions and of the lookup fact."""
-    star = _star(spark, data_dir)
-    return C.row_counts(
-        {
-            "dim_time": star.dims["dim_time"],
-            "dim_products": star.dims["dim_products"],
-            "dim_customers": star.dims["dim_customers"],
-            "dim_sellers": star.dims["dim_sellers"],
-            "fact_sales": star.fact,
-        }
-    )
+    return C.star_row_counts(read_staging(spark, data_dir))
 
 
 def fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date range, total quantity and total revenue of the lookup fact."""
-    star = _star(spark, data_dir)
-    return C.fact_summary(star.fact, star.dims["dim_time"])
+    return C.fact_summary(read_staging(spark, data_dir))
 
 
 def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +170,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_staging(spark, data_dir)
     norm = S.normalise_staging(staging)
     dims, _ = S.build_dimensions(norm)
-    lookup = S.build_fact(norm, dims, "lookup")
+    lookup = reliable_checkpoint(S.build_fact(norm, dims, "lookup"))  # read by its total and five marts
     exact = S.build_fact(norm, dims, "exact")
     marts = M.build_marts({**dims, "fact_sales": lookup})
     return C.revenue_reconciliation(staging, lookup, exact, marts)

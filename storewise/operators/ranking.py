@@ -1,11 +1,9 @@
 """Ranking operators that never gather a whole group or table into one task.
 
 * ``top_k_per_group`` keeps, per group, the rows whose rank (1 plus the rows
-  of the group with a strictly better value) is at most k.  It ranks inside
-  each input partition first, which keeps at most k candidates (plus ties)
-  per partition and group, and only then ranks the candidates per group.  A
-  row in the global top k is always in its partition's local top k, so the
-  result is exact while a hot group is split across all partitions.
+  of the group with a strictly better value) is at most k.  Spark applies
+  such a limit to every partition before the shuffle, so a task gets at most
+  k rows (plus ties) of a group from each of them.
 * ``count_strictly_below`` gives every row the number of rows with a strictly
   smaller (or larger) value, without a global window: distinct values are
   counted, sorted by range partitioning, and a running total is built from
@@ -36,15 +34,9 @@ def top_k_per_group(
 ) -> DataFrame:
     """Rows whose SQL ``rank()`` within their group is at most ``k``; NULL values are dropped."""
     value = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    present = df.filter(F.col(order_col).isNotNull()).withColumn(_PID, F.spark_partition_id())
-    local = Window.partitionBy(_PID, *group_cols).orderBy(value)
-    candidates = present.withColumn("__local", F.rank().over(local)).filter(F.col("__local") <= k)
-    overall = Window.partitionBy(*group_cols).orderBy(value)
-    return (
-        candidates.withColumn(rank_col, F.rank().over(overall).cast("int"))
-        .filter(F.col(rank_col) <= k)
-        .drop(_PID, "__local")
-    )
+    present = df.filter(F.col(order_col).isNotNull())
+    within = Window.partitionBy(*group_cols).orderBy(value)
+    return present.withColumn(rank_col, F.rank().over(within)).filter(F.col(rank_col) <= k)
 
 
 def count_strictly_below(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.functions.columns import line_revenue, trim_spaces
+from storewise.operators.keys import reliable_checkpoint
 from storewise.operators.ranking import count_strictly_below, score_1_to_5, top_k_per_group
 from storewise.plans import star as S
 
@@ -28,6 +29,11 @@ def _revenue_sum(name: str = "revenue"):
     return F.sum(_REV).alias(name)
 
 
+def _share(part: str, total: str):
+    """``part`` as a share of ``total``; NULL for a total of zero."""
+    return F.when(F.col(total) != 0, F.col(part).cast("double") / F.col(total).cast("double")).alias("share")
+
+
 def calendar_filled_monthly_sales(staging: DataFrame) -> DataFrame:
     """Rows and revenue for every calendar month between the first and last sale, gaps as zero."""
     dated = _with_revenue(staging).filter(F.col("sale_date").isNotNull())
@@ -62,6 +68,7 @@ def customer_rfm(staging: DataFrame, as_of: dt.date = RFM_AS_OF) -> DataFrame:
         F.countDistinct("sale_date").alias("frequency"),
         F.coalesce(F.sum(_REV), F.lit(0)).cast("decimal(31,2)").alias("monetary"),
     )
+    per_customer = reliable_checkpoint(per_customer)  # read by each of the three scores
     scored = count_strictly_below(per_customer, "recency_days", "__r", descending=True)
     scored = count_strictly_below(scored, "frequency", "__f")
     scored = count_strictly_below(scored, "monetary", "__m")
@@ -168,13 +175,10 @@ def supplier_share_by_year(staging: DataFrame) -> DataFrame:
         trim_spaces("supplier_country").alias("supplier_country"),
         trim_spaces("supplier_name").alias("supplier_name"),
     ).agg(_revenue_sum())
-    country_total = F.sum("revenue").over(Window.partitionBy("year", "supplier_country"))
-    return per_supplier.select(
-        "year",
-        "supplier_country",
-        "supplier_name",
-        "revenue",
-        F.when(country_total != 0, F.col("revenue").cast("double") / country_total.cast("double")).alias("share"),
+    # Totals are joined, not windowed: a country with very many suppliers stays spread over tasks.
+    totals = per_supplier.groupBy("year", "supplier_country").agg(F.sum("revenue").alias("__total"))
+    return per_supplier.join(totals, ["year", "supplier_country"]).select(
+        "year", "supplier_country", "supplier_name", "revenue", _share("revenue", "__total")
     )
 
 
@@ -223,16 +227,22 @@ def store_rank_in_country(staging: DataFrame) -> DataFrame:
     )
     present = rows.filter(F.col("country").isNotNull() & F.col("store_name").isNotNull() & F.col("city").isNotNull())
     per_store = present.groupBy("country", "store_name", "city").agg(_revenue_sum())
-    by_country = Window.partitionBy("country")
-    ranked = Window.partitionBy("country").orderBy(F.col("revenue").desc_nulls_last())
-    country_total = F.sum("revenue").over(by_country)
-    return per_store.select(
+    # Sorted by country and falling revenue (NULL last), a store's rank is its place in the whole
+    # order less that of its country's first store, so no country has to fit one task.
+    place = F.struct(
+        "country",
+        F.col("revenue").isNull().alias("unknown"),
+        F.coalesce(-F.col("revenue"), F.lit(0)).alias("falling"),
+    )
+    placed = count_strictly_below(reliable_checkpoint(per_store.withColumn("__place", place)), "__place", "__before")
+    countries = placed.groupBy("country").agg(F.min("__before").alias("__first"), F.sum("revenue").alias("__total"))
+    return placed.join(countries, "country").select(
         "country",
         "store_name",
         "city",
         "revenue",
-        F.rank().over(ranked).cast("int").alias("rank"),
-        F.when(country_total != 0, F.col("revenue").cast("double") / country_total.cast("double")).alias("share"),
+        (F.col("__before") - F.col("__first") + 1).cast("int").alias("rank"),
+        _share("revenue", "__total"),
     )
 
 

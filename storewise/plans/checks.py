@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from storewise.functions.columns import line_revenue, normalised_email
 from storewise.operators.keys import number_rows
 from storewise.plans import star as S
+from storewise.plans.marts import FANOUT, with_fanout_weight
 from storewise.sources import csv_records
 from storewise.sources.staging import STAGING_COLUMNS, STAGING_NAMES
 
@@ -39,14 +40,24 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def fact_summary(fact: DataFrame, time: DataFrame) -> DataFrame:
-    """Earliest and latest sale date, total quantity and total revenue of the fact."""
-    dated = fact.join(time.select("time_id", "date"), "time_id", "left")
-    return dated.agg(
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-        F.sum("quantity").cast("bigint").alias("total_qty"),
-        F.sum("total_price").alias("total_revenue"),
+def star_row_counts(staging: DataFrame) -> DataFrame:
+    """Rows of four dimensions and of the lookup fact, counted without numbering or multiplying any row."""
+    norm = S.normalise_staging(staging)
+    dims = (S.TIME, S.PRODUCTS, S.CUSTOMERS, S.SELLERS)
+    fact = with_fanout_weight(norm).agg(F.coalesce(F.sum(FANOUT), F.lit(0)).alias("row_count"))
+    return row_counts({dim.name: S.dimension_members(norm, dim) for dim in dims}).unionByName(
+        fact.select(F.lit("fact_sales").alias("table_name"), "row_count")
+    )
+
+
+def fact_summary(staging: DataFrame) -> DataFrame:
+    """Earliest and latest sale date, total quantity and total revenue of the lookup fact."""
+    rows = with_fanout_weight(S.normalise_staging(staging))
+    return rows.agg(
+        F.min("sale_date").alias("min_date"),
+        F.max("sale_date").alias("max_date"),
+        F.sum(F.col("sale_quantity") * F.col(FANOUT)).cast("bigint").alias("total_qty"),
+        F.sum(line_revenue() * F.col(FANOUT)).cast("decimal(31,2)").alias("total_revenue"),
     )
 
 

@@ -176,7 +176,7 @@ def build_marts(star_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 # are never materialised; the key counts come from distinct dimension members
 # with a map-side combine, and adaptive execution broadcasts them when small.
 
-_W = "__w"
+FANOUT = "__w"
 
 
 def with_fanout_weight(norm: DataFrame, without: S.Dimension | None = None) -> DataFrame:
@@ -184,7 +184,7 @@ def with_fanout_weight(norm: DataFrame, without: S.Dimension | None = None) -> D
 
     The rows that ``without`` matches don't count.
     """
-    weighted = norm.withColumn(_W, F.lit(1).cast("long"))
+    weighted = norm.withColumn(FANOUT, F.lit(1).cast("long"))
     for dim in (S.PRODUCTS, S.SUPPLIERS, S.STORES):
         if dim is without:
             continue
@@ -195,13 +195,13 @@ def with_fanout_weight(norm: DataFrame, without: S.Dimension | None = None) -> D
             F.count(F.lit(1)).alias("__n")
         )
         weighted = weighted.join(counts, keys, "left").withColumn(
-            _W, F.col(_W) * F.coalesce(F.col("__n"), F.lit(1))
+            FANOUT, F.col(FANOUT) * F.coalesce(F.col("__n"), F.lit(1))
         ).drop("__n")
     return weighted
 
 
 def _weighted_revenue():
-    return F.sum(F.col("total_price") * F.col(_W)).cast("decimal(31,2)").alias("total_revenue")
+    return F.sum(F.col("total_price") * F.col(FANOUT)).cast("decimal(31,2)").alias("total_revenue")
 
 
 def sales_by_time_from_staging(staging: DataFrame, each_sale_once: bool = False) -> DataFrame:
@@ -210,14 +210,14 @@ def sales_by_time_from_staging(staging: DataFrame, each_sale_once: bool = False)
     With ``each_sale_once``, that of the exact fact: every staging row counts once.
     """
     norm = S.normalise_staging(staging)
-    norm = norm.withColumn(_W, F.lit(1).cast("long")) if each_sale_once else with_fanout_weight(norm)
+    norm = norm.withColumn(FANOUT, F.lit(1).cast("long")) if each_sale_once else with_fanout_weight(norm)
     rows = norm.select(
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
-        F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W,
+        F.col("id").alias("row_id"), line_revenue().alias("total_price"), FANOUT,
     )
     return (
         rows.groupBy("year", "month")
-        .agg(_weighted_revenue(), _orders(), F.sum(_W).alias("item_count"))
+        .agg(_weighted_revenue(), _orders(), F.sum(FANOUT).alias("item_count"))
         .select("year", "month", "total_revenue", "order_count", "item_count",
                 safe_ratio("item_count", "order_count").alias("avg_items_per_order"))
     )
@@ -232,9 +232,9 @@ def _entity_from_staging(staging: DataFrame, dim: S.Dimension) -> DataFrame:
     metrics = (
         with_fanout_weight(norm, without=dim)
         .select(*[F.when(whole, F.col(s)).alias(k) for s, k in zip(sources, keys)],
-                F.col("id").alias("row_id"), line_revenue().alias("total_price"), _W)
+                F.col("id").alias("row_id"), line_revenue().alias("total_price"), FANOUT)
         .groupBy(*keys)
-        .agg(_weighted_revenue(), _orders(), F.sum(_W).alias("sales_count"))
+        .agg(_weighted_revenue(), _orders(), F.sum(FANOUT).alias("sales_count"))
     )
     same = reduce(lambda a, b: a & b, [F.col(key) == F.col(k) for key, k in zip(keys, dim.lookup)])
     return metrics.join(S.build_dimension(norm, dim), same, "left").drop(*keys)

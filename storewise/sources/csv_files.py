@@ -13,6 +13,8 @@ reads each file as one split, so parallelism comes from the number of files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +22,6 @@ from pyspark.sql import types as T
 from storewise.sources import csv_records
 from storewise.sources.staging import STAGING_COLUMNS, STAGING_NAMES, STAGING_SCHEMA
 
-# Stand-in for NULL while reading: it never occurs in data, so an unquoted
-# empty field becomes NULL and a quoted empty field stays ''.
-_NULL_SENTINEL = "\u0001"
 _NEEDS_QUOTES = "[,\"\\r\\n]|^[ \\t\\u00a0]|[ \\t\\u00a0]\\z"
 
 
@@ -83,7 +82,9 @@ def read_csv_drop(spark: SparkSession, path: str, schema: T.StructType = STAGING
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", _NULL_SENTINEL)
+        # Only an unquoted empty field is NULL, '' is kept.  The option also turns
+        # this text into NULL, so it is drawn anew and cannot be in the files.
+        .option("nullValue", uuid.uuid4().hex)
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", True)
         .csv(path)

@@ -55,12 +55,19 @@ def upsert_batches(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _nothing_stored(spark: SparkSession, schema: T.StructType, error: AnalysisException) -> DataFrame:
+    """An empty table if no batch has written the folder yet; any other error is raised."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+    return spark.createDataFrame([], schema)
+
+
 def read_upserts(spark: SparkSession, sink: str, keys: Sequence[str], schema) -> DataFrame:
     """The newest row of every key across all stored micro-batches (NULL keys are keys too)."""
     try:
         stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType())])).parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        return _nothing_stored(spark, schema, error)
     values = [c for c in stored.columns if c not in keys and c != _BATCH]
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -93,17 +100,37 @@ def start_monthly_sales(spark: SparkSession, landing: str, work: str, max_files:
     updates = monthly_sales_updates(staging_stream(spark, landing, max_files))
     return (
         updates.writeStream.outputMode("update")
-        .foreachBatch(upsert_batches(f"{work}/state-rows"))
+        .foreachBatch(_monthly_batch(work))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _monthly_batch(work: str) -> Callable[[DataFrame, int], None]:
+    """Store a micro-batch's changed (month, id) rows, then the new mart rows of the months they touch."""
+    store_rows, store_months = upsert_batches(f"{work}/state-rows"), upsert_batches(f"{work}/mart")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_rows(batch, batch_id)
+        spark = batch.sparkSession
+        changed = spark.read.schema(batch.schema).parquet(f"{work}/state-rows/{_BATCH}={batch_id}")
+        touched = changed.select(F.col("year").alias("y"), F.col("month").alias("m")).distinct()
+        stored = read_upserts(spark, f"{work}/state-rows", _MONTH_KEYS, batch.schema)
+        same = F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m"))
+        store_months(_months(stored.join(touched, same, "left_semi")), batch_id)
+
+    return write
+
+
 def monthly_sales_mart(spark: SparkSession, work: str) -> DataFrame:
-    """The monthly mart from the stored per-(month, id) rows: distinct non-NULL ids are the orders."""
-    schema = monthly_sales_updates(spark.createDataFrame([], STAGING_SCHEMA)).schema
-    per_id = read_upserts(spark, f"{work}/state-rows", _MONTH_KEYS, schema)
+    """The stored monthly mart."""
+    schema = _months(monthly_sales_updates(spark.createDataFrame([], STAGING_SCHEMA))).schema
+    return read_upserts(spark, f"{work}/mart", ["year", "month"], schema)
+
+
+def _months(per_id: DataFrame) -> DataFrame:
+    """Mart rows from (month, id) rows: distinct non-NULL ids are the orders."""
     return (
         per_id.groupBy("year", "month")
         .agg(
@@ -202,8 +229,8 @@ def stream_csv_ingest(spark: SparkSession, landing: str, work: str, max_files: i
     run_to_end(lines.writeStream.foreachBatch(_ingest_batch(work)), f"{work}/checkpoint")
     try:
         return spark.read.schema(STAGING_SCHEMA).parquet(f"{work}/staging").select(*STAGING_NAMES)
-    except AnalysisException:
-        return spark.createDataFrame([], STAGING_SCHEMA)
+    except AnalysisException as error:
+        return _nothing_stored(spark, STAGING_SCHEMA, error)
 
 
 def file_audit_updates(lines: DataFrame) -> DataFrame:
