@@ -183,7 +183,7 @@ def similar_texts(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame
         .dropDuplicates(["text_id"])
         .checkpoint()
     )
-    members = signatures.select("text_id", "signature", F.explode(_band_keys("signature")).alias("band"))
+    members = signatures.select("text_id", F.explode(_band_keys("signature")).alias("band"))
     # the order within a band differs by band, so that a text meets other texts in each
     rank = F.col("text_id").bitwiseXOR(F.xxhash64("band"))
     bands = (
@@ -195,11 +195,12 @@ def similar_texts(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame
     part = F.when(rank == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("text_id", "band"), "parts"))
     )
+    # most bands hold one text, so signatures travel only to those that are shared
+    shared = members.join(bands, "band").select("band", "text_id", rank.alias("rank"), F.explode(part).alias("part"))
     links = (
-        members.join(bands, "band")
-        .select("band", F.explode(part).alias("part"), F.struct(rank.alias("rank"), "text_id", "signature").alias("text"))
+        shared.join(signatures, "text_id")
         .groupBy("band", "part")
-        .agg(F.array_sort(F.collect_list("text")).alias("texts"))  # about BAND_TEXTS at most
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "text_id", "signature"))).alias("texts"))  # about BAND_TEXTS at most
         .select(F.inline(_closest("texts.text_id", "texts.signature")))
         .distinct()
         .checkpoint()
