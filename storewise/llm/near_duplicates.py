@@ -4,14 +4,15 @@ Every shingle owns a region as wide as its count. Darts, thrown by hashing, fall
 order of rank; each belongs to one coordinate of the signature, and the earliest dart of a coordinate is
 its value. Two texts agree in a coordinate with the probability of their weighted Jaccard similarity.
 
-Texts that share a band of coordinates meet in a task, a bounded number of them at a time. Each is linked to
-the text before it that its signature resembles most, so there are never more links than texts in a band.
-Parts of a crowded band share one text. Links are checked on the shingles and joined to groups.
+Texts that share a band of coordinates are compared twice. First each is linked to the text before it that its
+signature resembles most; these links are checked on the shingles and joined to groups, which settles most
+texts cheaply. Then all pairs of a band that are still in different groups are compared. Texts with such a pair
+that may be similar meet in clusters, where every pair across groups is compared on the shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp, factorial
 
 import numpy as np
@@ -159,6 +160,57 @@ def shingle_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=float)
 
 
+def _joining(ids: np.ndarray, group: np.ndarray, alike: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """As few pairs of ``ids`` as join all groups between which ``alike`` has a pair.
+
+    ``alike`` gives for the number of a text whether each text goes with it.
+    """
+    group, links = np.unique(group, return_inverse=True)[1], []
+    for i in range(len(ids)):
+        others = np.flatnonzero(alike(i) & (group != group[i]))
+        joined, first = np.unique(group[others], return_index=True)
+        links += [(int(ids[i]), int(ids[j])) for j in others[first]]
+        if len(joined):
+            group[np.isin(group, joined)] = group[i]
+    return links
+
+
+@F.pandas_udf(T.ArrayType(T.StructType().add("a", T.LongType()).add("b", T.LongType())))
+def _maybe_similar(texts: pd.Series, roots: pd.Series, signatures: pd.Series) -> pd.Series:
+    """Links that hold together all texts of a list whose signatures resemble that of a text with another root."""
+    links = []
+    for ids, root, signed in zip(texts, roots, signatures, strict=True):
+        rows = np.frombuffer(b"".join(signed), np.uint16).reshape(len(ids), COORDINATES)
+
+        def alike(i: int, rows: np.ndarray = rows, root: np.ndarray = root) -> np.ndarray:
+            return (np.count_nonzero(rows == rows[i], axis=1) >= SURELY_DIFFERENT * COORDINATES) & (root != root[i])
+
+        links.append([{"a": a, "b": b} for a, b in _joining(ids, np.arange(len(ids)), alike)])
+    return pd.Series(links, dtype=object)
+
+
+def similar_pairs(cluster: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links that join all roots of a cluster with a pair of texts of at least this similarity."""
+    found, texts = [], cluster["text"].tolist()
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        elements, owner = shingle_hashes(texts[start : start + TEXTS_AT_ONCE])
+        # copies of a shingle count as different ones, so that a text is a set
+        found.append((_mixed(elements ^ _mixed(earlier_copies(elements, owner).astype(np.uint64), 6)), owner + start))
+    elements, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+    different, elements = np.unique(elements, return_inverse=True)
+    size = np.bincount(owner, minlength=len(texts))
+    first = np.cumsum(size) - size
+
+    def alike(i: int) -> np.ndarray:
+        mine = np.zeros(len(different), bool)
+        mine[elements[first[i] : first[i] + size[i]]] = True
+        shared = np.bincount(owner[mine[elements]], minlength=len(texts))
+        return shared >= least * (size + size[i] - shared)
+
+    links = _joining(cluster["text_id"].to_numpy(), cluster["root"].to_numpy(), alike)
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
 def _checked(guessed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The links whose texts have a similarity of at least ``least``."""
     unsure = guessed.where(F.col("agreement") < SURELY_SIMILAR)
@@ -196,16 +248,46 @@ def similar_texts(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame
         F.array(F.pmod(F.xxhash64("text_id", "band"), "parts"))
     )
     # most bands hold one text, so signatures travel only to those that are shared
-    shared = members.join(bands, "band").select("band", "text_id", rank.alias("rank"), F.explode(part).alias("part"))
+    shared = members.join(bands, "band").select("band", "text_id", rank.alias("rank"), part.alias("parts")).checkpoint()
     links = (
-        shared.join(signatures, "text_id")
+        shared.withColumn("part", F.explode("parts"))
+        .join(signatures, "text_id")
         .groupBy("band", "part")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "text_id", "signature"))).alias("texts"))  # about BAND_TEXTS at most
         .select(F.inline(_closest("texts.text_id", "texts.signature")))
         .distinct()
         .checkpoint()
     )
-    return connected_groups(_checked(links, texts, least))
+    groups = connected_groups(_checked(links, texts, least))
+    more = _links_across(groups, shared.select("band", "text_id"), signatures, texts, least)
+    return connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+
+
+def _links_across(groups: DataFrame, shared: DataFrame, signatures: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between texts that share a band and are similar, but in different ``groups``."""
+    roots = groups.select(F.col("node").alias("text_id"), "root")
+    root = F.coalesce("root", "text_id").alias("root")
+    in_bands = _unsettled(shared.join(roots, "text_id", "left").select("band", "text_id", root), "band")
+    maybe = (
+        in_bands.join(signatures, "text_id")
+        .groupBy("band")
+        .agg(F.collect_list(F.struct("text_id", "root", "signature")).alias("texts"))
+        .select(F.inline(_maybe_similar("texts.text_id", "texts.root", "texts.signature")))
+    )
+    clusters = connected_groups(maybe).select(F.col("node").alias("text_id"), F.col("root").alias("cluster"))
+    in_clusters = _unsettled(clusters.join(roots, "text_id", "left").select("cluster", "text_id", root), "cluster")
+    chosen = texts.join(in_clusters.select("text_id").distinct(), "text_id").dropDuplicates(["text_id"])
+    return (
+        in_clusters.join(chosen, "text_id")
+        .groupBy("cluster")
+        .applyInPandas(lambda cluster: similar_pairs(cluster, least), "a long, b long")
+    )
+
+
+def _unsettled(members: DataFrame, by: str) -> DataFrame:
+    """The rows of ``members`` whose ``by`` holds texts of different roots."""
+    several = members.groupBy(by).agg((F.min("root") < F.max("root")).alias("several")).where("several").select(by)
+    return members.join(several, by)
 
 
 def group_documents(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
