@@ -7,7 +7,8 @@ its value. Two texts agree in a coordinate with the probability of their weighte
 Texts that share a band of coordinates are compared twice. First each is linked to the text before it that its
 signature resembles most; these links are checked on the shingles and joined to groups, which settles most
 texts cheaply. Then all pairs of a band that are still in different groups are compared. Texts with such a pair
-that may be similar meet in clusters, where every pair across groups is compared on the shingles.
+that may be similar meet in clusters, where every pair across groups is compared on the shingles. Crowded
+bands and clusters are cut into blocks, and each pair of blocks is compared on its own.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ BANDS, BAND_SIZE = 25, 5
 COORDINATES = BANDS * BAND_SIZE
 #: Texts of a band that are compared with each other in one go.
 BAND_TEXTS = 400
+#: Signatures in a block of a crowded band, where all pairs of blocks are compared.
+BLOCK_SIGNATURES = 2_000
 #: Texts whose darts are thrown together.
 TEXTS_AT_ONCE = 128
 #: Agreement beyond which a signature alone decides; between these the shingles are compared.
@@ -160,13 +163,13 @@ def shingle_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=float)
 
 
-def _joining(ids: np.ndarray, group: np.ndarray, alike: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+def _joining(ids: np.ndarray, group: np.ndarray, asks: np.ndarray, alike: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
     """As few pairs of ``ids`` as join all groups between which ``alike`` has a pair.
 
-    ``alike`` gives for the number of a text whether each text goes with it.
+    ``alike`` gives for the number of a text whether each text goes with it; it is called for those that ``asks``.
     """
     group, links = np.unique(group, return_inverse=True)[1], []
-    for i in range(len(ids)):
+    for i in np.flatnonzero(asks):
         others = np.flatnonzero(alike(i) & (group != group[i]))
         joined, first = np.unique(group[others], return_index=True)
         links += [(int(ids[i]), int(ids[j])) for j in others[first]]
@@ -176,16 +179,16 @@ def _joining(ids: np.ndarray, group: np.ndarray, alike: Callable[[int], np.ndarr
 
 
 @F.pandas_udf(T.ArrayType(T.StructType().add("a", T.LongType()).add("b", T.LongType())))
-def _maybe_similar(texts: pd.Series, roots: pd.Series, signatures: pd.Series) -> pd.Series:
+def _maybe_similar(texts: pd.Series, roots: pd.Series, asking: pd.Series, signatures: pd.Series) -> pd.Series:
     """Links that hold together all texts of a list whose signatures resemble that of a text with another root."""
     links = []
-    for ids, root, signed in zip(texts, roots, signatures, strict=True):
+    for ids, root, asks, signed in zip(texts, roots, asking, signatures, strict=True):
         rows = np.frombuffer(b"".join(signed), np.uint16).reshape(len(ids), COORDINATES)
 
         def alike(i: int, rows: np.ndarray = rows, root: np.ndarray = root) -> np.ndarray:
             return (np.count_nonzero(rows == rows[i], axis=1) >= SURELY_DIFFERENT * COORDINATES) & (root != root[i])
 
-        links.append([{"a": a, "b": b} for a, b in _joining(ids, np.arange(len(ids)), alike)])
+        links.append([{"a": a, "b": b} for a, b in _joining(ids, np.arange(len(ids)), asks, alike)])
     return pd.Series(links, dtype=object)
 
 
@@ -207,7 +210,7 @@ def similar_pairs(cluster: pd.DataFrame, least: float) -> pd.DataFrame:
         shared = np.bincount(owner[mine[elements]], minlength=len(texts))
         return shared >= least * (size + size[i] - shared)
 
-    links = _joining(cluster["text_id"].to_numpy(), cluster["root"].to_numpy(), alike)
+    links = _joining(*(cluster[c].to_numpy() for c in ("text_id", "root", "asks")), alike)
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
@@ -267,27 +270,46 @@ def _links_across(groups: DataFrame, shared: DataFrame, signatures: DataFrame, t
     """Links between texts that share a band and are similar, but in different ``groups``."""
     roots = groups.select(F.col("node").alias("text_id"), "root")
     root = F.coalesce("root", "text_id").alias("root")
-    in_bands = _unsettled(shared.join(roots, "text_id", "left").select("band", "text_id", root), "band")
+    in_bands = _in_blocks(shared.join(roots, "text_id", "left").select("band", "text_id", root), "band", BLOCK_SIGNATURES)
     maybe = (
         in_bands.join(signatures, "text_id")
-        .groupBy("band")
-        .agg(F.collect_list(F.struct("text_id", "root", "signature")).alias("texts"))
-        .select(F.inline(_maybe_similar("texts.text_id", "texts.root", "texts.signature")))
+        .groupBy("band", "low", "high")
+        .agg(F.collect_list(F.struct("text_id", "root", "asks", "signature")).alias("texts"))  # about two blocks at most
+        .select(F.inline(_maybe_similar("texts.text_id", "texts.root", "texts.asks", "texts.signature")))
     )
     clusters = connected_groups(maybe).select(F.col("node").alias("text_id"), F.col("root").alias("cluster"))
-    in_clusters = _unsettled(clusters.join(roots, "text_id", "left").select("cluster", "text_id", root), "cluster")
+    in_clusters = _in_blocks(clusters.join(roots, "text_id", "left").select("cluster", "text_id", root), "cluster", BAND_TEXTS)
     chosen = texts.join(in_clusters.select("text_id").distinct(), "text_id").dropDuplicates(["text_id"])
     return (
         in_clusters.join(chosen, "text_id")
-        .groupBy("cluster")
+        .groupBy("cluster", "low", "high")
         .applyInPandas(lambda cluster: similar_pairs(cluster, least), "a long, b long")
     )
 
 
-def _unsettled(members: DataFrame, by: str) -> DataFrame:
-    """The rows of ``members`` whose ``by`` holds texts of different roots."""
-    several = members.groupBy(by).agg((F.min("root") < F.max("root")).alias("several")).where("several").select(by)
-    return members.join(several, by)
+def _in_blocks(members: DataFrame, by: str, most: int) -> DataFrame:
+    """``members`` whose ``by`` holds texts of different roots, once for each pair of blocks (``low``, ``high``) to compare.
+
+    Blocks have about ``most`` texts. Texts of the commonest root have blocks of their own, which are not compared
+    with each other. In a pair of blocks, the texts that ``asks`` are to be compared with all.
+    """
+    per_root = members.groupBy(by, "root").agg(F.count("*").alias("n"))
+    sizes = per_root.groupBy(by).agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+    crowded = F.col("n") > most
+    blocks = sizes.select(
+        by,
+        F.col("main.root").alias("main"),
+        F.when(crowded, F.ceil((F.col("n") - F.col("main.n")) / most)).otherwise(1).alias("others"),
+        F.when(crowded, F.ceil(F.col("main.n") / most)).otherwise(0).alias("mains"),
+    )
+    apart = (F.col("root") == F.col("main")) & (F.col("mains") > 0)
+    number = F.xxhash64("text_id", by)
+    block = F.when(apart, F.col("others") + F.pmod(number, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(number, "others"))
+    meets = F.sequence(F.lit(0).cast("long"), F.col("others") + F.when(apart, 0).otherwise(F.col("mains")) - 1)
+    dealt = members.join(blocks, by).withColumn("block", block).withColumn("other", F.explode(meets))
+    low = F.least("block", "other")
+    asks = (F.col("root") != F.col("main")) & (F.col("block") == low)
+    return dealt.select(by, "text_id", "root", low.alias("low"), F.greatest("block", "other").alias("high"), asks.alias("asks"))
 
 
 def group_documents(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
