@@ -39,7 +39,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every document its place in a mix that evens out the sizes of the sources."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    return mixing.mix_sources(docs, *mixing.tempered_weights(docs))
 
 
 STAGES = [

@@ -7,6 +7,9 @@ released keeps every source within one block of its share at all times.
 
 Rounds with the same block counts have the same order. That order depends on the weights alone, so it
 is worked out once for each of the few kinds of rounds and joined to the blocks by number.
+
+Sources too small for a weight share the rest. Within it, a source of share ``w`` has its ``k``-th row at the
+time ``k / w``, from a start of its own; the rows of the rest come in the order of these times.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.llm.rows import column, packed, unpacked
+from storewise.operators.keys import number_rows
 
 BLOCK_ROWS = 16
 #: Rows that share one numbering task, on average.
@@ -52,16 +56,19 @@ def _rounds(blocks: list[int], weights: list[int]) -> list[dict]:
     return kinds
 
 
-def tempered_weights(docs: DataFrame, by: str = "source", power: float = 0.5, slots: int = 200) -> dict[str, int]:
-    """Weights proportional to a power of each source's rows, in ``slots`` parts.
+def tempered_weights(docs: DataFrame, by: str = "source", power: float = 0.5, slots: int = 200) -> tuple[dict[str, int], int]:
+    """Weights proportional to a power of each source's rows, in ``slots`` parts, and the weight of the rest.
 
-    Sources too small for one part are left to the common rest, so there are at most ``slots`` weights.
-    A null source belongs to the rest.
+    Sources too small for one part are left to the common rest, so there are at most ``2 * slots`` weights.
+    A null source belongs to the rest, whose weight is the sum of its sources' shares, at least one part.
     """
     sizes = docs.groupBy(column(docs, by).alias("source")).agg(F.count("*").alias("n"))
     share = F.pow("n", F.lit(power)) / F.sum(F.pow("n", F.lit(power))).over(Window.partitionBy())
-    parts = sizes.select("source", F.round(share * slots).cast("int").alias("weight"))
-    return {r.source: r.weight for r in parts.where("weight >= 1 and source is not null").collect()}
+    parts = sizes.select("source", (share * slots).alias("part"))
+    named = F.when(F.round("part") >= 1, F.col("source"))
+    summed = parts.groupBy(named.alias("source")).agg(F.sum("part").alias("part")).collect()
+    weights = {r.source: max(1, round(r.part)) for r in summed}
+    return {s: w for s, w in weights.items() if s is not None}, weights.get(None, 1)
 
 
 def mix_sources(
@@ -70,11 +77,12 @@ def mix_sources(
     rest: int = 1,
     by: str = "source",
     block_rows: int = BLOCK_ROWS,
+    power: float = 0.5,
 ) -> DataFrame:
     """Add ``mix_block`` and ``mix_row``; ordered by both, the documents follow the target mix.
 
     ``weights`` are whole numbers of blocks per round; all sources not named there, null included, share
-    the weight ``rest``. Every row keeps its place in the result exactly once: when a source runs out,
+    the weight ``rest`` in proportion to this ``power`` of their rows. Every row keeps its place in the result exactly once: when a source runs out,
     the others go on in their proportions. Within a source the order is random but repeatable. Blocks
     have ``block_rows`` rows, but for the last of each source. An empty table gives an empty one; columns
     of the added names are replaced.
@@ -87,19 +95,32 @@ def mix_sources(
         F.try_element_at(F.from_json(F.lit(json.dumps({n: i for i, n in enumerate(names)})), "map<string,int>"), column(docs, by).cast("string")),
         F.lit(len(names)),
     )
-    rows = docs.select(packed(docs).alias("row"), of.alias("source"), _row_hash(docs).alias("hash"))
+    name = column(docs, by).cast("string")
+    own = F.xxhash64(F.coalesce(name, F.lit("")), name.isNull())
+    rows = docs.select(packed(docs).alias("row"), of.alias("source"), own.alias("own"), _row_hash(docs).alias("hash"))
     sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}  # one row for each weight
     buckets = max(1, sum(sizes.values()) // ROWS_PER_BUCKET)
     rows = rows.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
 
-    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("own").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        rows.groupBy("source", "bucket")
+        rows.groupBy("own", "bucket")
         .count()
-        .select("source", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+        .select(
+            "own",
+            "bucket",
+            F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"),
+            F.sum("count").over(Window.partitionBy("own")).alias("n"),
+        )
     )
-    at = F.col("offset") + F.row_number().over(Window.partitionBy("source", "bucket").orderBy("hash")) - 1
-    numbered = rows.join(offsets, ["source", "bucket"]).withColumn("at", at)
+    at = F.col("offset") + F.row_number().over(Window.partitionBy("own", "bucket").orderBy("hash")) - 1
+    numbered = rows.join(offsets, ["own", "bucket"]).withColumn("at", at)
+    if sizes.get(len(names)):
+        start = F.pmod(F.xxhash64("own"), F.lit(2**20)) / 2**20
+        time = (F.col("at") + start) / F.pow("n", F.lit(power))
+        shared = numbered.where(F.col("source") == len(names)).select(time.alias("time"), "own", "at")
+        places = number_rows(shared, ["time", "own", "at"], "place", "long", start=0).df.select("own", "at", "place")
+        numbered = numbered.join(places, ["own", "at"], "left").withColumn("at", F.coalesce("place", "at"))
 
     blocks = [-(-sizes.get(s, 0) // block_rows) for s in range(len(parts))]
     kinds = _rounds(blocks, parts)

@@ -103,4 +103,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their place in a mix that evens out the sizes of the sources."""
     docs = _table(spark, data_dir, "documents")
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs))
+    return mixing.mix_sources(docs, *mixing.tempered_weights(docs))
