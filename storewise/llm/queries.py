@@ -6,10 +6,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewise.llm import decontamination, language_model, mixing, near_duplicates, quality, repeated_text, rule_outliers, secrets, toxicity, warc
+from storewise.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    ranked_search,
+    repeated_text,
+    rule_outliers,
+    secrets,
+    source_divergence,
+    toxicity,
+    warc,
+)
 from storewise.sources.workspace import run_folder
 
 
@@ -104,3 +120,25 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their place in a mix that evens out the sizes of the sources."""
     docs = _table(spark, data_dir, "documents")
     return mixing.mix_sources(docs, *mixing.tempered_weights(docs))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The place of every piece of a document in sequences of 1024 tokens, with a checksum of its token ids.
+
+    ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        packed = packing.pack_texts(_table(spark, data_dir, "documents"), f.read())
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def benchmark_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, by the words they share."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set each of them off."""
+    return source_divergence.compare_sources(_table(spark, data_dir, "documents"))
