@@ -9,7 +9,9 @@ is left or a round no longer helps. Only their numbers and lengths travel, never
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,37 +36,64 @@ LEAST_GAIN = 0.02
 _WIDE = re.compile(r" (?<=\s )\s")
 REMEMBERED = 500_000
 
+#: The character that stands for each byte in a byte-level vocabulary: its own if it is visible, else one from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_LETTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+_SPACE = chr(_LETTERS[32])
+
 
 class WordEncoder(dict):
     """Token ids of texts, as little-endian 32-bit numbers, by a byte-level vocabulary.
 
-    Tokens of such a vocabulary never reach across the space in front of a word, so that each word is
-    encoded once and then looked up. Names of special tokens within a text are ordinary text.
+    Tokens of such a vocabulary never reach across the space in front of a word, nor from a letter or digit
+    to a punctuation mark, so that each word is encoded once and then looked up. Names of special tokens
+    within a text are ordinary text.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.marks: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
+        bare = word.rstrip(".,;:!?")
+        if len(bare) < len(word) and bare[-1:].isalnum():
+            mark = word[len(bare) :]
+            if mark not in self.marks:
+                self.marks[mark] = self._encode(mark)
+            ids = self[bare] + self.marks[mark]
+        elif word.isalpha():  # a single unit for the vocabulary's merges
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)
+            found = [token.id for token in self.model.tokenize(_SPACE + letters)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            ids = self._encode(" " + word)
         if len(word) < 50:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED:
+        if len(self) + len(self.marks) > REMEMBERED:
             self.clear()
+            self.marks.clear()
         if _WIDE.search(text):
             return self._encode(text)
         first, *words = text.split(" ")
         return b"".join([self._encode(first), *map(self.__getitem__, words)])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder that all tasks of a worker process share, with the words it has met."""
+    return WordEncoder(tokenizer)
+
+
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and place in it for every item; longest first, each goes where it leaves the least room."""
     of, place = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
@@ -108,7 +137,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
     mark = np.array([end], "<u4").tobytes()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         bins = TaskContext.get().partitionId() << 33
         for batch in batches:
             pieces = [cut(encoder.encode(t or "") + mark, length) for t in batch.column(1).to_pylist()]

@@ -26,7 +26,7 @@ TOP_TERMS = 50
 #: Words of a language that one array holds at most.
 SLICE = 250_000
 #: Different words of a source that a task counts before it passes them on.
-COUNTED = 500_000
+COUNTED = 200_000
 
 #: ASCII letters, A-Z as a-z, and everything beyond ASCII belong to words; the rest separates them.
 _FOLD = bytes(b + 32 if 65 <= b < 91 else b if 97 <= b < 123 or b >= 128 else 32 for b in range(256))
@@ -119,14 +119,22 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
     spark = docs.sparkSession
     folder = run_folder(spark, "source-divergence")
     rows = docs.select(*[F.coalesce(column(docs, c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    _count(rows).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).write.parquet(f"{folder}/counts")
+    of_word = Window.partitionBy("lang", "term")
+    counts = (
+        _count(rows)
+        .repartition("lang", "term")  # serves both groupings: rare words, most of all, travel once
+        .groupBy("lang", "source", "term")
+        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .withColumns({"in_lang": F.sum("n").over(of_word), "docs": F.sum("docs").over(of_word)})
+    )
+    counts.where(F.col("term").isNull() | (F.col("docs") >= least_documents)).drop("docs").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
 
-    common = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"))
-    dense_ids(common.where(F.col("docs") >= least_documents).drop("docs"), ["lang", "term"], "number", "long").write.parquet(f"{folder}/terms")
+    common = counts.where("term is not null").select("lang", "term", "in_lang").distinct()
+    dense_ids(common, ["lang", "term"], "number", "long").write.parquet(f"{folder}/terms")
     terms = spark.read.parquet(f"{folder}/terms").withColumn("slice", F.floor(F.col("number") / SLICE))
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    kept = counts.join(terms, ["lang", "term"])
+    kept = counts.join(terms.drop("in_lang"), ["lang", "term"])
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = (
         counts.where("term is null")
