@@ -8,17 +8,16 @@ is left or a round no longer helps. Only their numbers and lengths travel, never
 
 from __future__ import annotations
 
-import re
-import struct
+import json
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from storewise.llm.rows import column
 from storewise.operators.keys import reliable_checkpoint
@@ -32,66 +31,26 @@ GROUP = 50_000
 #: A round that removes less than this share of the underfull sequences is the last.
 LEAST_GAIN = 0.02
 
-#: A space amid white space, where words cannot be told apart by single spaces.
-_WIDE = re.compile(r" (?<=\s )\s")
-REMEMBERED = 500_000
-
 #: The character that stands for each byte in a byte-level vocabulary: its own if it is visible, else one from 256 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_LETTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
-_SPACE = chr(_LETTERS[32])
+_BYTES = {chr(b): b for b in _VISIBLE} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+#: The units that such a vocabulary never joins: contractions, words, numbers, other marks and white space.
+_UNITS = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class WordEncoder(dict):
-    """Token ids of texts, as little-endian 32-bit numbers, by a byte-level vocabulary.
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> tiktoken.Encoding:
+    """The encoder of a byte-level vocabulary whose ids follow the order of its merges, once per worker process.
 
-    Tokens of such a vocabulary never reach across the space in front of a word, nor from a letter or digit
-    to a punctuation mark, so that each word is encoded once and then looked up. Names of special tokens
-    within a text are ordinary text.
+    ``tokenizer`` is the JSON text that ``tokenizers`` reads; the ids are the same, in half the time. Names of
+    special tokens within a text are ordinary text.
     """
-
-    def __init__(self, tokenizer: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.marks: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        bare = word.rstrip(".,;:!?")
-        if len(bare) < len(word) and bare[-1:].isalnum():
-            mark = word[len(bare) :]
-            if mark not in self.marks:
-                self.marks[mark] = self._encode(mark)
-            ids = self[bare] + self.marks[mark]
-        elif word.isalpha():  # a single unit for the vocabulary's merges
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)
-            found = [token.id for token in self.model.tokenize(_SPACE + letters)]
-            ids = struct.pack(f"<{len(found)}I", *found)
-        else:
-            ids = self._encode(" " + word)
-        if len(word) < 50:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if len(self) + len(self.marks) > REMEMBERED:
-            self.clear()
-            self.marks.clear()
-        if _WIDE.search(text):
-            return self._encode(text)
-        first, *words = text.split(" ")
-        return b"".join([self._encode(first), *map(self.__getitem__, words)])
-
-
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer: str) -> WordEncoder:
-    """The encoder that all tasks of a worker process share, with the words it has met."""
-    return WordEncoder(tokenizer)
+    model = json.loads(tokenizer)["model"]
+    merged = [model["vocab"][a + b] for a, b in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the vocabulary do not follow the order of its merges")
+    ranks = {bytes(map(_BYTES.__getitem__, token)): number for token, number in model["vocab"].items()}
+    return tiktoken.Encoding("texts", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens={})
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,13 +93,12 @@ def pack_texts(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "packing")
-    mark = np.array([end], "<u4").tobytes()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encode = text_encoder(tokenizer).encode_ordinary
         bins = TaskContext.get().partitionId() << 33
         for batch in batches:
-            pieces = [cut(encoder.encode(t or "") + mark, length) for t in batch.column(1).to_pylist()]
+            pieces = [cut(np.array([*encode(t.as_py() or ""), end], "<u4").tobytes(), length) for t in batch.column(1)]
             counts = np.array([len(p) for p in pieces], np.int64)
             sizes = np.array([len(t) // 4 for p in pieces for _, t in p], np.int64)
             of, place = best_fit(sizes, length)

@@ -26,17 +26,17 @@ def _ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-def test_word_by_word_encoding_equals_that_of_whole_texts(tokenizer):
+def test_token_ids_equal_those_of_the_plain_tokenizer(tokenizer):
     plain = Tokenizer.from_str(tokenizer)
     plain.encode_special_tokens = True
-    encoder = packing.WordEncoder(tokenizer)
+    encoder = packing.text_encoder(tokenizer)
     rng = random.Random(3)
     parts = [" ", "  ", "\n", " \n", "\n ", "\t", " ", "a", "It's", "we'll", "42", "ü", "日本", "!?", "...", ".", ",", "(b),", "²", "_", "<|endoftext|>", "\x1c", " ", "🙂"]
     texts = ["", " ", "   ", "a  b", "a   b", " a", "a ", "a \n", "a\n \n b", "x" * 3000]
     texts += [" " + "".join(rng.choice("aábßçñ日ж") for _ in range(rng.randrange(1, 12))) for _ in range(500)]
     texts += ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 25))) for _ in range(3000)]
     for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encoder.encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_pieces_hold_every_token_once_and_fill_their_sequences(spark, tokenizer):
