@@ -80,14 +80,22 @@ def _best_shrink(checked: DataFrame, mean: float) -> float:
 # ---- demand forecast ------------------------------------------------------
 
 
-def last_month(staging: DataFrame) -> dt.date | None:
-    """The last day of the month by which 99.9% of the sales were made; the few dated later are typing errors."""
-    return staging.agg(F.last_day(F.percentile_approx("sale_date", 0.999, 100_000))).first()[0]
+def last_regular_date(staging: DataFrame, gap_days: int = 366) -> dt.date | None:
+    """The last date of regular business; lone dates far from it are typing errors.
+
+    Sale dates fall into stretches wherever more than ``gap_days`` pass without a sale; regular business is the
+    stretch with the most sales. At most one row for each calendar day reaches the driver.
+    """
+    stretches: list[tuple[int, dt.date]] = []
+    for day, sales in sorted(staging.filter("sale_date is not null").groupBy("sale_date").count().collect()):
+        joined = stretches and (day - stretches[-1][1]).days <= gap_days
+        stretches.append((stretches.pop()[0] + sales if joined else sales, day))
+    return max(stretches)[1] if stretches else None
 
 
 def monthly_units(staging: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """Units sold per trimmed category and calendar month, up to ``as_of`` (default: :func:`last_month`)."""
-    as_of = as_of or last_month(staging)
+    """Units sold per trimmed category and calendar month, up to ``as_of`` (default: :func:`last_regular_date`)."""
+    as_of = as_of or last_regular_date(staging)
     return (
         staging.filter(F.col("sale_date") <= F.lit(as_of).cast("date"))
         .groupBy(trim_spaces("product_category").alias("category"), F.trunc("sale_date", "month").alias("month"))
@@ -156,14 +164,15 @@ def monthly_demand_forecast(staging: DataFrame, horizon: int = 3, as_of: dt.date
 def customer_segments(staging: DataFrame, k: int = 4, seed: int = SEED, as_of: dt.date | None = None) -> DataFrame:
     """K-means segments of source customers on standardised recency, frequency and spend.
 
-    All dated sales count. Recency is in days before ``as_of``, by default the last date of any sale.
+    All dated sales count. Recency is in days before ``as_of``, by default the :func:`last_regular_date`, and 0
+    for later sales.
     """
     from pyspark.ml.clustering import KMeans
 
     rows = staging.filter(F.col("sale_customer_id").isNotNull() & F.col("sale_date").isNotNull())
-    as_of = as_of or rows.agg(F.max("sale_date")).first()[0]
+    as_of = as_of or last_regular_date(rows)
     rfm = rows.groupBy("sale_customer_id").agg(
-        F.datediff(F.lit(as_of).cast("date"), F.max("sale_date")).cast("double").alias("recency_days"),
+        F.greatest(F.datediff(F.lit(as_of).cast("date"), F.max("sale_date")), F.lit(0)).cast("double").alias("recency_days"),
         F.countDistinct("sale_date").cast("double").alias("frequency"),
         F.coalesce(F.sum(line_revenue()), F.lit(0)).cast("double").alias("monetary"),
     )

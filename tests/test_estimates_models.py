@@ -138,14 +138,28 @@ def test_segment_features_are_exact_rfm(spark, sf001):
     expected = {
         r[0]: (r[1], r[2], r[3])
         for r in duck(sf001).execute(
-            "SELECT sale_customer_id, CAST(DATE '2025-01-01' - max(sale_date) AS INTEGER), count(DISTINCT sale_date), "
+            "SELECT sale_customer_id, greatest((SELECT max(sale_date) FROM mock_data WHERE year(sale_date) < 2099) "
+            "- max(sale_date), 0), count(DISTINCT sale_date), "
             "CAST(coalesce(sum(product_price * sale_quantity), 0) AS DECIMAL(31,2)) FROM mock_data "
-            "WHERE sale_customer_id IS NOT NULL AND sale_date <= DATE '2024-12-31' GROUP BY 1"
+            "WHERE sale_customer_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1"
         ).fetchall()
     }
-    got = {r["sale_customer_id"]: (r["recency_days"], r["frequency"], r["monetary"])
-           for r in jobs.customer_segments(spark, sf001).collect()}
+    rows = jobs.customer_segments(spark, sf001).collect()
+    got = {r["sale_customer_id"]: (r["recency_days"], r["frequency"], r["monetary"]) for r in rows}
     assert got == expected
+    mistyped = {r[0] for r in duck(sf001).execute("SELECT sale_customer_id FROM mock_data WHERE year(sale_date) = 2099").fetchall()}
+    members = {r["segment"]: set() for r in rows}
+    for r in rows:
+        members[r["segment"]].add(r["sale_customer_id"])
+    assert all(ids - mistyped for ids in members.values())
+
+
+def test_mistyped_dates_do_not_move_the_end_of_business(spark):
+    # Made-up sales: a busy week in 2024, one sale dated a century early and two dated in 2099.
+    days = ["1924-05-01", *["2024-05-01"] * 3, "2024-05-08", "2099-12-30", "2099-12-31", None]
+    sales = spark.createDataFrame([(d,) for d in days], "d string").selectExpr("cast(d as date) as sale_date")
+    assert models.last_regular_date(sales).isoformat() == "2024-05-08"
+    assert models.last_regular_date(sales.filter("sale_date is null")) is None
 
 
 def test_store_sample_does_not_depend_on_file_splits(spark):
