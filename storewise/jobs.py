@@ -20,6 +20,7 @@ from storewise.plans import marts as M
 from storewise.plans import models as Mo
 from storewise.plans import publish as P
 from storewise.plans import star as S
+from storewise.plans.refresh import GrowingWarehouse
 from storewise.sources import storage
 from storewise.sources.csv_files import read_csv_drop, write_csv_drop
 from storewise.sources.staging import read_staging, read_table
@@ -438,12 +439,22 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = {name: spark.read.parquet(f"{root}/{name}") for name in star.dims}
     fact = spark.read.parquet(f"{root}/fact_sales")
     added, _, new_fact = L.append_to_star(dims, star.dim_rows, fact, _late(spark, data_dir))
+    new_fact.write.mode("append").parquet(f"{root}/fact_sales")  # before the members, which it finds among the old and new
     for name, df in added.items():
         df.write.mode("append").parquet(f"{root}/{name}")
-    new_fact.write.mode("append").parquet(f"{root}/fact_sales")
     return spark.read.parquet(f"{root}/fact_sales")
 
 
+def late_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer mart of a warehouse that took in the main delivery, the late one, and the late one again."""
+    warehouse = GrowingWarehouse.create(spark, run_folder(spark, "growing"))
+    warehouse.take_in(read_staging(spark, data_dir))
+    late = _late(spark, data_dir)
+    warehouse.take_in(late)
+    warehouse.take_in(late)
+    return warehouse.read("sales_by_customer")
+
+
 # ---- estimates, samples and models ----------------------------------------
 
 

@@ -55,3 +55,22 @@ p AS (SELECT n.id, coalesce(min(r.b), n.id) AS person_id FROM n LEFT JOIN reach
 SELECT id AS sale_customer_id, CAST(person_id AS INTEGER) AS person_id,
        count(*) OVER (PARTITION BY person_id) AS group_size
 FROM p"""
+
+
+# Customers of the main delivery come first in id order, then those that only the late one has.
+LATE_DELIVERY_REFRESH_SQL = f"""
+WITH b AS (SELECT *, 0 AS late FROM mock_data UNION ALL SELECT *, 1 FROM mock_data_late),
+members AS (SELECT trim(customer_first_name, ' ') AS f, trim(customer_last_name, ' ') AS l,
+                   trim(customer_country, ' ') AS country, min(late) AS late FROM b GROUP BY 1, 2, 3),
+d AS (SELECT *, CAST(row_number() OVER (ORDER BY late, f NULLS FIRST, l NULLS FIRST, country NULLS FIRST) AS INTEGER)
+             AS customer_id FROM members),
+m AS (SELECT d.customer_id, CAST(sum(r.product_price * r.sale_quantity) AS DECIMAL(31,2)) AS total_revenue,
+             count(DISTINCT r.id) AS order_count
+      FROM (SELECT DISTINCT * FROM {_BOTH}) r
+      JOIN d ON trim(r.customer_first_name, ' ') IS NOT DISTINCT FROM d.f
+            AND trim(r.customer_last_name, ' ') IS NOT DISTINCT FROM d.l
+            AND trim(r.customer_country, ' ') IS NOT DISTINCT FROM d.country
+      GROUP BY 1)
+SELECT customer_id, concat_ws(' ', f, l) AS customer_name, country, total_revenue, order_count,
+       CASE WHEN order_count > 0 THEN total_revenue::DOUBLE / order_count ELSE 0.0 END AS avg_check
+FROM m JOIN d USING (customer_id)"""

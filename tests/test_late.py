@@ -15,6 +15,7 @@ CASES = [
     (jobs.late_rows_by_month, Q.LATE_ROWS_BY_MONTH_SQL),
     (jobs.scd2_customer_history, Q.SCD2_CUSTOMER_HISTORY_SQL),
     (jobs.mart_merge_late_delivery, Q.MART_MERGE_LATE_DELIVERY_SQL),
+    (jobs.late_delivery_refresh, Q.LATE_DELIVERY_REFRESH_SQL),
     (jobs.customer_identity_resolution, Q.CUSTOMER_IDENTITY_RESOLUTION_SQL),
 ]
 
