@@ -15,6 +15,7 @@ from storewise.operators.keys import reliable_checkpoint
 from storewise.plans import analytics as A
 from storewise.plans import checks as C
 from storewise.plans import estimates as E
+from storewise.plans import golden as G
 from storewise.plans import late as L
 from storewise.plans import marts as M
 from storewise.plans import models as Mo
@@ -160,6 +161,11 @@ def staging_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.quarantine_report(read_table(spark, data_dir, "csv_lines"))
 
 
+def csv_resend_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each delivery file that had already arrived in earlier files."""
+    return C.resent_records(read_table(spark, data_dir, "csv_lines"))
+
+
 def fact_orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and dangling ids of the lookup fact, per dimension."""
     star = _star(spark, data_dir)
@@ -340,6 +346,15 @@ def star_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.read_star(wh)["fact_sales"]
 
 
+def golden_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a star with one agreed row per product, supplier and store; returns the sales of each product."""
+    root = run_folder(spark, "golden-star")
+    tables = G.build_golden_star(read_staging(spark, data_dir))
+    for name, rows in tables.items():
+        rows.write.parquet(f"{root}/{name}")
+    return G.product_sales({name: spark.read.parquet(f"{root}/{name}") for name in tables})
+
+
 def report_marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the star, then append the six conformed marts to the report tables."""
     wh = _warehouse(spark, "reports")
@@ -445,6 +460,11 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/fact_sales")
 
 
+def sale_price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale of both deliveries next to the price last charged for its product before that day."""
+    return A.sale_price_in_force(read_staging(spark, data_dir).unionByName(_late(spark, data_dir)))
+
+
 def late_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer mart of a warehouse that took in the main delivery, the late one, and the late one again."""
     warehouse = GrowingWarehouse.create(spark, run_folder(spark, "growing"))

@@ -383,3 +383,24 @@ def till_revenue_gap(staging: DataFrame) -> DataFrame:
         F.count(F.when(charged < expected, 1)).alias("under_rows"),
         F.count(F.when(charged > expected, 1)).alias("over_rows"),
     )
+
+
+def sale_price_in_force(sales: DataFrame) -> DataFrame:
+    """Every sale next to the price last charged for its product on an earlier day, and the change since.
+
+    The highest price of a day counts. Prices are first reduced to one row per product and day, which bounds the
+    window of the most popular product by the calendar.
+    """
+    sold = sales.where("sale_product_id is not null and sale_date is not null").select(
+        "id", "sale_product_id", "sale_date", "product_price"
+    )
+    highest = F.max("product_price").alias("highest")
+    earlier = Window.partitionBy("sale_product_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
+    priced = F.when(F.col("highest").isNotNull(), F.struct("sale_date", "highest"))
+    days = sold.groupBy("sale_product_id", "sale_date").agg(highest).select(
+        "sale_product_id", "sale_date", F.last(priced, ignorenulls=True).over(earlier).alias("before")
+    )
+    return sold.join(days, ["sale_product_id", "sale_date"]).select(
+        "id", "sale_product_id", "sale_date", "product_price", F.col("before.sale_date").alias("price_date"),
+        F.col("before.highest").alias("price_before"), (F.col("product_price") - F.col("before.highest")).alias("price_change"),
+    )

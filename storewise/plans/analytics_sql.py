@@ -188,3 +188,13 @@ FROM mock_data
 WHERE sale_total_price IS NOT NULL AND product_price IS NOT NULL AND sale_quantity IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+
+SALE_PRICE_IN_FORCE_SQL = """
+WITH b AS (SELECT id, sale_product_id, sale_date, product_price
+           FROM (SELECT * FROM mock_data UNION ALL SELECT * FROM mock_data_late) x
+           WHERE sale_product_id IS NOT NULL AND sale_date IS NOT NULL),
+d AS (SELECT sale_product_id AS p, sale_date AS price_date, max(product_price) AS price_before
+      FROM b WHERE product_price IS NOT NULL GROUP BY 1, 2)
+SELECT b.*, price_date, price_before, CAST(product_price - price_before AS DECIMAL(11,2)) AS price_change
+FROM b ASOF LEFT JOIN d ON sale_product_id = p AND sale_date > price_date"""

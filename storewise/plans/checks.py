@@ -318,10 +318,15 @@ def product_conflicts(staging: DataFrame) -> DataFrame:
 
 
 def quarantine_report(lines: DataFrame) -> DataFrame:
-    """Bad records per file and kind of fault, with the records of the file and their share of it."""
+    """Bad records per file and kind of fault, with the records of the file and their share of it.
+
+    Quotes are unbalanced if their number is odd; paired quotes in a wrong place leave no fifty proper fields.
+    """
     reason = F.col("reason")
     kinds = {"bad_integer": (T.IntegerType, T.LongType), "bad_decimal": T.DecimalType, "bad_date": T.DateType}
-    fault = F.when(reason == "malformed quoting", "unbalanced_quotes").when(reason.startswith("expected "), "field_count")
+    malformed = reason == "malformed quoting"
+    quotes = F.length("record") - F.length(F.replace("record", F.lit('"'), F.lit("")))
+    fault = F.when(malformed & (quotes % 2 == 1), "unbalanced_quotes").when(malformed | reason.startswith("expected "), "field_count")
     for kind, types in kinds.items():
         columns = [f"bad value in {name}" for name, dtype in STAGING_COLUMNS if isinstance(dtype, types)]
         fault = fault.when(reason.isin(columns), kind)
@@ -335,3 +340,29 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
         "file_name", F.col("fault").alias("reason"), "bad_records", "file_records",
         (F.col("bad_records") / F.col("file_records")).alias("share"),
     )
+
+
+def resent_records(lines: DataFrame) -> DataFrame:
+    """Records of every delivery file, and how many of them had already arrived in earlier files.
+
+    Files are in order of arrival, then of name. A file's repeats of its own records are not resends. Records
+    are compared by their SHA-256 digest, so that long texts aren't shuffled.
+    """
+    files = lines.groupBy("file_name").agg(F.min("received_at").alias("arrived_at"))
+    counted = (
+        lines.where(~F.col("line_no").eqNullSafe(1))
+        .groupBy("file_name", F.unhex(F.sha2("record", 256)).alias("digest"))
+        .agg(F.count("*").alias("n"))
+        .join(files, "file_name")
+    )
+    arrival = F.struct("arrived_at", "file_name")
+    first = F.min(arrival).over(Window.partitionBy("digest"))  # at most one row a file
+    seen = (
+        counted.select("file_name", "n", F.when(first < arrival, F.col("n")).otherwise(0).alias("seen"))
+        .groupBy("file_name")
+        .agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    )
+    return files.join(seen, "file_name", "left").select(
+        "file_name", "arrived_at", F.coalesce("n", F.lit(0)).alias("records"),
+        F.coalesce("seen", F.lit(0)).alias("seen_before"), (F.col("seen") / F.col("n")).alias("seen_share"),
+    )

@@ -136,3 +136,15 @@ FROM seen
 GROUP BY 1, 2, 3, 4
 QUALIFY count(*) OVER (PARTITION BY product_name, supplier_name, attribute) > 1
 """
+
+
+CSV_RESEND_CHECK_SQL = """
+WITH f AS (SELECT file_name, min(received_at) AS arrived_at FROM csv_lines GROUP BY 1),
+d AS (SELECT f.file_name, f.arrived_at, record,
+             EXISTS (SELECT 1 FROM csv_lines e JOIN f g ON e.file_name = g.file_name
+                     WHERE e.line_no <> 1 AND e.record = l.record
+                       AND (g.arrived_at, g.file_name) < (f.arrived_at, f.file_name)) AS seen
+      FROM csv_lines l JOIN f ON l.file_name = f.file_name WHERE l.line_no <> 1)
+SELECT f.file_name, f.arrived_at, count(d.file_name) AS records, count(*) FILTER (d.seen) AS seen_before,
+       CASE WHEN count(d.file_name) > 0 THEN count(*) FILTER (d.seen)::DOUBLE / count(d.file_name) END AS seen_share
+FROM f LEFT JOIN d ON f.file_name = d.file_name GROUP BY 1, 2"""

@@ -303,12 +303,13 @@ def build_dimension(norm: DataFrame, dim: Dimension) -> DataFrame:
     return dims[dim.name]
 
 
-def _attach(
+def attach(
     facts: DataFrame,
     dim_table: DataFrame,
     dim: Dimension,
     match: str,
 ) -> DataFrame:
+    """``facts`` with the ids of one dimension, matched on its lookup key or, for ``exact``, its whole grain."""
     keys = dim.lookup if match == "lookup" else dim.grain
     prefix = f"__{dim.id_col}_"
     right = dim_table.select(*[F.col(k).alias(prefix + k) for k in keys], F.col(dim.id_col))
@@ -340,7 +341,7 @@ def build_fact(
         raise ValueError("match must be 'lookup' or 'exact'")
     facts = norm
     for dim in (CUSTOMERS, SELLERS, TIME, SUPPLIERS, STORES, PRODUCTS):
-        facts = _attach(facts, dims[dim.name], dim, match)
+        facts = attach(facts, dims[dim.name], dim, match)
     return facts.select(
         F.col("id").alias("row_id"),
         "supplier_id",

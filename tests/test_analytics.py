@@ -27,6 +27,7 @@ CASES = [
     (jobs.running_store_revenue, Q.RUNNING_STORE_REVENUE_SQL),
     (jobs.revenue_rollup, Q.REVENUE_ROLLUP_SQL),
     (jobs.revenue_cube, Q.REVENUE_CUBE_SQL),
+    (jobs.sale_price_in_force, Q.SALE_PRICE_IN_FORCE_SQL),
     (jobs.category_month_pivot, Q.CATEGORY_MONTH_PIVOT_SQL),
 ]
 

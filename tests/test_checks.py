@@ -6,7 +6,7 @@ import pytest
 
 from storewise import jobs
 from storewise.plans import checks_sql as Q
-from storewise.plans.checks import quarantine_report
+from storewise.plans.checks import quarantine_report, resent_records
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -17,6 +17,7 @@ CASES = [
     (jobs.staging_load_audit, Q.STAGING_LOAD_AUDIT_SQL),
     (jobs.lookup_fanout_keys, Q.LOOKUP_FANOUT_KEYS_SQL),
     (jobs.dim_products_conflicts, Q.DIM_PRODUCTS_CONFLICTS_SQL),
+    (jobs.csv_resend_check, Q.CSV_RESEND_CHECK_SQL),
     (jobs.fact_orphan_ids, Q.FACT_ORPHAN_IDS_SQL),
     (jobs.revenue_reconciliation, Q.REVENUE_RECONCILIATION_SQL),
     (jobs.staging_exact_duplicates, Q.STAGING_EXACT_DUPLICATES_SQL),
@@ -58,11 +59,21 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, sf001):
 def test_quarantine_report_names_the_first_fault(spark):
     # records made up for the test
     good = "7" + "," * 49
-    records = ["header", good, good, '"' + good, "a,b", "x" + "," * 49, good + ",", good[:-1] + '"' + "," + '"']
+    records = ["header", good, good, '"' + good, "a,b", "x" + "," * 49, good + ",", good[:-1] + '"' + "," + '"', '7,a"b"c' + "," * 48]
     lines = spark.createDataFrame(
         [("a.csv", i + 1, r) for i, r in enumerate(records)], "file_name string, line_no int, record string"
     ).selectExpr("cast(line_no as long) as line_id", "file_name", "line_no", "cast(null as timestamp) as received_at", "record")
     found = {r["reason"]: (r["bad_records"], r["file_records"], r["share"]) for r in quarantine_report(lines).collect()}
     assert found == {
-        "unbalanced_quotes": (1, 7, 1 / 7), "field_count": (3, 7, 3 / 7), "bad_integer": (1, 7, 1 / 7)
+        "unbalanced_quotes": (1, 8, 1 / 8), "field_count": (4, 8, 4 / 8), "bad_integer": (1, 8, 1 / 8)
     }
+
+
+def test_resends_count_from_the_second_file_on(spark):
+    # File names, times and records made up for the test; b and c arrive together, d holds a header only.
+    rows = [("c", 2, "x", 5), ("c", 3, "x", 5), ("b", 2, "x", 5), ("b", 3, "X ", 9), ("b", 4, "y", 5), ("a", 2, "y", 7), ("d", 1, "x", 8)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, record string, t int").selectExpr(
+        "file_name", "line_no", "record", "timestamp_seconds(t) as received_at"
+    )
+    found = {r[0]: tuple(r[2:]) for r in resent_records(lines).collect()}
+    assert found == {"b": (3, 0, 0.0), "c": (2, 2, 1.0), "a": (1, 1, 1.0), "d": (0, 0, None)}
