@@ -362,6 +362,16 @@ def report_marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.publish_marts(wh, P.read_star(wh), mode="append")
 
 
+def report_tables_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the marts of the main delivery and then of both, and put the tables in key order; returns products."""
+    wh = _warehouse(spark, "compact")
+    main = read_staging(spark, data_dir)
+    for staging in (main, main.unionByName(_late(spark, data_dir))):
+        P.publish_marts(wh, P.build_star_tables(wh, staging), mode="append")
+    P.compact_reports(wh)
+    return wh.read(wh.reports, "sales_by_product")
+
+
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run load, star and report jobs, then list the namespaces and tables they created."""
     wh = _warehouse(spark, "catalog")

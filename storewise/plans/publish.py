@@ -51,6 +51,10 @@ class Warehouse:
         return f"{namespace}.{table}"
 
     def path(self, namespace: str, table: str) -> str:
+        """The folder of a table; compacting gives it a new one."""
+        return storage.moved_folder(self.spark, self.name(namespace, table), self.first_path(namespace, table))
+
+    def first_path(self, namespace: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{namespace}/{table}"
 
     def read(self, namespace: str, table: str) -> DataFrame:
@@ -175,6 +179,12 @@ def publish_marts(
     return spark.createDataFrame(written, "mart string, rows_written bigint, total_revenue decimal(38,2)")
 
 
+def compact_reports(wh: Warehouse, names: Sequence[str] = M.MART_NAMES) -> None:
+    """Rewrite report tables that several runs appended to, so that files are in key order and don't overlap."""
+    for mart in names:
+        storage.compact_table(wh.spark, wh.name(wh.reports, mart), wh.first_path(wh.reports, mart), M.MART_KEYS[mart])
+
+
 def _finished_marts(spark: SparkSession, progress_dir: str) -> set[str]:
     try:
         markers = spark.read.parquet(f"{progress_dir}/*").collect()

@@ -8,6 +8,7 @@ outside the declared range, rather than storing a wrapped or clipped value.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,7 +106,7 @@ def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: st
     One over the same files must have the same types.
     """
     if spark.catalog.tableExists(name):
-        about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        about = _description(spark, name)
         if _bare(about["Location"]) == _bare(path):
             if [f.dataType for f in spark.table(name).schema] != [f.dataType for f in schema]:
                 raise ValueError(f"{name} is stored with other types than declared")
@@ -116,6 +117,29 @@ def declare_table(spark: SparkSession, name: str, schema: T.StructType, path: st
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
+def _description(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def moved_folder(spark: SparkSession, name: str, path: str) -> str:
+    """Where the table ``name`` that began in ``path`` keeps its files now, see :func:`compact_table`."""
+    location = _description(spark, name)["Location"] if spark.catalog.tableExists(name) else ""
+    return location if _bare(location).startswith(f"{_bare(path)}-compacted-") else path
+
+
+def compact_table(spark: SparkSession, name: str, path: str, keys: Sequence[str]) -> str:
+    """Rewrite the files of a declared table in the order of ``keys``, whichever job they came from.
+
+    The rows go to a new folder beside ``path``, where the table began, and the declaration moves there once all
+    are written. Running readers finish on the old files, which stay. Returns the new folder.
+    """
+    rows = spark.read.parquet(moved_folder(spark, name, path))
+    target = f"{path}-compacted-{uuid.uuid4().hex[:12]}"
+    write_sorted(rows, target, keys)
+    declare_table(spark, name, rows.schema, target)
+    return target
+
+
 def _bare(location: str) -> str:
     """A location without its scheme, so that ``file:/x`` equals ``/x``."""
     return location.split(":", 1)[-1].strip("/")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storewise import jobs
-from storewise.plans import star_sql
+from storewise.plans import marts, publish, star_sql
 from storewise.sources import csv_records
-from storewise.sources.staging import STAGING_NAMES
+from storewise.sources.staging import STAGING_NAMES, read_staging
+from storewise.sources.workspace import run_folder
 from tests.brute_csv import parse
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -114,19 +115,47 @@ def test_conform_types_and_range_check(spark, sf001):
         conform(bad, "sales_by_time").collect()
 
 
-def test_sorted_files_have_disjoint_ranges(spark, sf001):
-    from pyspark.sql import functions as F
+@pytest.fixture
+def many_files(spark):
+    """Small results stay in as many files as there are shuffle partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
+
+def _assert_key_order(stored, key):
+    """Rows ascend within each file, and the files' ranges don't overlap; NULL comes first."""
+    files = {}
+    for name, value in stored.select(F.input_file_name(), key).collect():
+        files.setdefault(name, []).append((value is not None, value))
+    assert len(files) > 1
+    assert all(rows == sorted(rows) for rows in files.values())
+    ranges = sorted((rows[0], rows[-1]) for rows in files.values())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_sorted_files_have_disjoint_ranges(spark, sf001, many_files):
     stored = jobs.sorted_mart_files(spark, sf001)
     assert_same_rows(stored.collect(), duck(sf001).execute(star_sql.SALES_BY_STORE_SQL).fetchall())
-    ranges = (
-        stored.withColumn("f", F.input_file_name())
-        .groupBy("f").agg(F.min("store_id").alias("lo"), F.max("store_id").alias("hi"))
-        .orderBy("lo").collect()
-    )
-    for a, b in zip(ranges, ranges[1:]):
-        assert a["hi"] < b["lo"]
-    assert os.path.basename(ranges[0]["f"])
+    _assert_key_order(stored, "store_id")
+
+
+def test_compacted_reports_keep_every_row_in_key_order(spark, odd, many_files):
+    wh = publish.Warehouse(spark, run_folder(spark, "compact-test"))
+    wh.prepare()
+    main, late = (read_staging(spark, odd, name) for name in ("mock_data", "mock_data_late"))
+    for staging in (main, main.union(late)):
+        publish.publish_marts(wh, publish.build_star_tables(wh, staging))
+    before = {name: wh.read(wh.reports, name).collect() for name in marts.MART_NAMES}
+    for _ in range(2):  # compacting again changes nothing
+        publish.compact_reports(wh)
+        for name, rows in before.items():
+            stored = wh.read(wh.reports, name)
+            assert_same_rows(stored.collect(), rows)
+            assert_same_rows(spark.table(wh.name(wh.reports, name)).collect(), rows)
+            _assert_key_order(stored, marts.MART_KEYS[name][0]) if name != "sales_by_time" else None
+    publish.publish_marts(wh, publish.read_star(wh), names=["sales_by_time"])  # later runs append to the compacted table
+    assert wh.read(wh.reports, "sales_by_time").count() > len(before["sales_by_time"])
 
 
 def test_csv_files_accept_both_date_forms_and_reject_bad_ones(spark, tmp_path):
