@@ -9,6 +9,8 @@ session's checkpoint location and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storewise.operators.keys import reliable_checkpoint
@@ -518,6 +520,11 @@ def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mo.monthly_demand_forecast(read_staging(spark, data_dir))
 
 
+def customer_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each customer to buy in the last quarter of 2024, and whether they did."""
+    return Mo.return_prediction(read_staging(spark, data_dir), dt.date(2024, 10, 1))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means segments of customers by recency, frequency and spend."""
     return Mo.customer_segments(read_staging(spark, data_dir))

@@ -214,3 +214,55 @@ def product_recommendations(staging: DataFrame, n: int = 10, seed: int = SEED) -
         F.col("rec.sale_product_id").cast("int").alias("sale_product_id"),
         F.col("rec.rating").cast("double").alias("score"),
     )
+
+
+# ---- returning customers --------------------------------------------------
+
+_RECENT_DAYS = [91, 365]
+
+
+def purchase_history(sales: DataFrame, cut_offs: list[dt.date]) -> DataFrame:
+    """What was known of every customer at each cut-off, and whether they bought in the quarter from it on.
+
+    Only customers with an earlier purchase have a row. Features are logarithms of the days since the last
+    purchase and of the numbers of purchases so far and lately.
+    """
+    cut_off, day = F.col("cut_off"), F.col("sale_date")
+    earlier = day < cut_off
+    counts = [F.log1p(F.count_if(earlier & (day >= F.date_sub(cut_off, n)))).alias(f"last_{n}") for n in _RECENT_DAYS]
+    return (
+        sales.where("sale_customer_id is not null and sale_date is not null")
+        .select("sale_customer_id", "sale_date", F.explode(F.array(*[F.lit(c).cast("date") for c in cut_offs])).alias("cut_off"))
+        .where(day < F.add_months(cut_off, 3))
+        .groupBy("sale_customer_id", "cut_off")
+        .agg(
+            F.log1p(F.datediff(cut_off, F.max(F.when(earlier, day)))).alias("idle"),
+            F.log1p(F.count_if(earlier)).alias("purchases"),
+            *counts,
+            F.max(~earlier).alias("returned"),
+        )
+        .where("idle is not null")
+    )
+
+
+def return_prediction(sales: DataFrame, cut_off: dt.date, years: int = 3) -> DataFrame:
+    """Each customer's chance to buy in the quarter from ``cut_off`` on, next to what they did.
+
+    A logistic model learns from the same quarter of the ``years`` before, which all ended by the cut-off, so that
+    neither features nor labels see later sales. Without customers from back then the chance is 0.5.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
+    past = [cut_off.replace(year=cut_off.year - n) for n in range(1, years + 1)]
+    history = purchase_history(sales, [cut_off, *past])
+    features = ["idle", "purchases", *[f"last_{n}" for n in _RECENT_DAYS]]
+    rows = VectorAssembler(inputCols=features, outputCol="features").transform(history)
+    known = rows.where(F.col("cut_off") != F.lit(cut_off)).withColumn("label", F.col("returned").cast("double"))
+    now = rows.where(F.col("cut_off") == F.lit(cut_off))
+    if known.isEmpty():
+        chance = F.lit(0.5)
+    else:
+        now = LogisticRegression(regParam=1e-3).fit(known).transform(now)
+        chance = F.round(vector_to_array("probability")[1], 6)  # beyond the noise of summing in any order
+    return now.select("sale_customer_id", chance.alias("return_probability"), "returned")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
@@ -183,3 +184,21 @@ def test_segments_count_every_dated_sale(spark, sf001):
     later = one.withColumn("sale_customer_id", F.lit(987654321)).withColumn("sale_date", F.lit("2026-03-01").cast("date"))
     found = models.customer_segments(staging.unionByName(later)).filter("sale_customer_id = 987654321").collect()
     assert [r["frequency"] for r in found] == [1]
+
+
+def test_return_prediction_beats_the_base_rate_and_sees_no_later_sale(spark, sf001):
+    found = {r[0]: tuple(r)[1:] for r in jobs.customer_return_prediction(spark, sf001).collect()}
+    expected = duck(sf001).execute(
+        "SELECT sale_customer_id, bool_or(sale_date BETWEEN '2024-10-01' AND '2024-12-31') FROM mock_data "
+        "WHERE sale_customer_id IS NOT NULL GROUP BY 1 HAVING min(sale_date) < '2024-10-01'").fetchall()
+    assert {c: returned for c, (_, returned) in found.items()} == dict(expected)
+    rate = sum(returned for _, returned in found.values()) / len(found)
+    assert sum((p - returned) ** 2 for p, returned in found.values()) / len(found) <= 0.8 * rate * (1 - rate)
+
+    cut_off = datetime.date(2024, 10, 1)
+    sales = spark.read.parquet(f"{sf001}/mock_data.parquet")
+    later = F.when(F.col("sale_date") >= F.lit(cut_off), F.lit("2031-01-01").cast("date")).otherwise(F.col("sale_date"))
+    moved = models.return_prediction(sales.withColumn("sale_date", later), cut_off).collect()
+    assert {r[0]: r[1] for r in moved} == {c: p for c, (p, _) in found.items()} and not any(r[2] for r in moved)
+    recent = models.return_prediction(sales.where("sale_date >= date '2024-02-01'"), cut_off)
+    assert {r[1] for r in recent.collect()} == {0.5}
