@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from storewise.functions.columns import full_name, line_revenue, trim_spaces
 from storewise.operators.keys import number_rows
+from storewise.sources.workspace import run_folder
 
 # Staging columns the star reads, and whether they are trimmed first.
 _TRIMMED = [
@@ -232,6 +233,12 @@ def _tagged(dims: Sequence[Dimension], slots, layout, column_for) -> Column:
 
 
 def _split(numbered: DataFrame, dims: Sequence[Dimension], layout) -> dict[str, DataFrame]:
+    """Each dimension's own rows; several dimensions are stored apart, so that one is read without the others."""
+    spark = numbered.sparkSession
+    if len(dims) > 1:
+        folder = run_folder(spark, "members")
+        numbered.write.partitionBy(_TAG).parquet(folder)
+        numbered = spark.read.schema(numbered.schema).parquet(folder)
     out = {}
     for dim in dims:
         mapping = layout[dim.name]
