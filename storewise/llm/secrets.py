@@ -48,24 +48,30 @@ class CharacterClass:
     least_bits: float
 
 
-WINDOW = 24
-#: Longer alphabets later: a string belongs to the first class that holds all its characters.
+WINDOW = 16
+#: Characters that a candidate has at least.
+SHORTEST = 20
+#: Longer alphabets later: a string belongs to the first class that holds all its characters. About 99 of 100 random
+#: strings of the shortest length reach the entropy of their class, and more of longer ones.
 CLASSES = (
-    CharacterClass("upper", "[A-Z0-9]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.9),
-    CharacterClass("lower", "[a-z0-9]+", "abcdefghijklmnopqrstuvwxyz0123456789", 3.9),
+    CharacterClass("upper hex", "[A-F0-9]+", "ABCDEF0123456789", 2.85),
+    CharacterClass("lower hex", "[a-f0-9]+", "abcdef0123456789", 2.85),
+    CharacterClass("upper", "[A-Z0-9]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 3.3),
+    CharacterClass("lower", "[a-z0-9]+", "abcdefghijklmnopqrstuvwxyz0123456789", 3.3),
     CharacterClass(
         "base64",
         "[A-Za-z0-9+/_=-]+",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
-        4.0,
+        3.45,
     ),
 )
 #: Candidates have digits and letters; words and numbers alone are no candidates.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{%d,}+" % WINDOW
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{%d,}+" % SHORTEST
 )
-#: Random-looking strings that are no secrets: UUIDs, paths, dates with names, and inline images.
+#: Random-looking strings that are no secrets: words before numbers, UUIDs, paths, dates with names, inline images.
 ALLOWED = (
+    "^[A-Za-z]*+[0-9]*+([+/_=-][A-Za-z]*+[0-9]*+)*+$",
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     "^/?([a-z0-9_-]{1,20}/)+[a-z0-9_-]*$",
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}[-_]",
