@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from storewise.llm.components import connected_groups
 from storewise.llm.rows import column, packed, unpacked
 from storewise.llm.word_hashes import earlier_copies, hash_words, lower_bytes
-from storewise.sources.workspace import checkpoint_root
+from storewise.sources.workspace import checkpoint_root, run_folder
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -214,11 +214,21 @@ def similar_pairs(cluster: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
+def _one_copy(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One copy of each text in ``ids``.
+
+    The ids are stored first, so that Spark knows their size: unless they are many, they go to where the texts are,
+    and only the chosen texts are shuffled.
+    """
+    path = run_folder(texts.sparkSession, "compared-texts")
+    ids.distinct().write.parquet(path)
+    return texts.join(texts.sparkSession.read.parquet(path), "text_id", "left_semi").dropDuplicates(["text_id"])
+
+
 def _checked(guessed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The links whose texts have a similarity of at least ``least``."""
     unsure = guessed.where(F.col("agreement") < SURELY_SIMILAR)
-    needed = unsure.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    chosen = texts.join(needed, "text_id").dropDuplicates(["text_id"])
+    chosen = _one_copy(texts, unsure.select(F.explode(F.array("a", "b")).alias("text_id")))
     left, right = (chosen.select(F.col("text_id").alias(side), F.col("text").alias(f"{side}_text")) for side in "ab")
     exact = unsure.join(left, "a").join(right, "b").where(shingle_similarity("a_text", "b_text") >= least)
     return guessed.where(F.col("agreement") >= SURELY_SIMILAR).select("a", "b").union(exact.select("a", "b"))
@@ -279,7 +289,7 @@ def _links_across(groups: DataFrame, shared: DataFrame, signatures: DataFrame, t
     )
     clusters = connected_groups(maybe).select(F.col("node").alias("text_id"), F.col("root").alias("cluster"))
     in_clusters = _in_blocks(clusters.join(roots, "text_id", "left").select("cluster", "text_id", root), "cluster", BAND_TEXTS)
-    chosen = texts.join(in_clusters.select("text_id").distinct(), "text_id").dropDuplicates(["text_id"])
+    chosen = _one_copy(texts, clusters.select("text_id"))
     return (
         in_clusters.join(chosen, "text_id")
         .groupBy("cluster", "low", "high")
