@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storewise.operators.keys import reliable_checkpoint
 from storewise.plans import analytics as A
 from storewise.plans import checks as C
+from storewise.plans import decisions as D
 from storewise.plans import estimates as E
 from storewise.plans import golden as G
 from storewise.plans import late as L
@@ -487,6 +488,29 @@ def late_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("sales_by_customer")
 
 
+#: Last day of business in the later delivery; sales dated after it are typing errors.
+LATE_DELIVERY_END = dt.date(2025, 2, 28)
+
+
+def customer_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one current record per person over both deliveries; returns the stored table."""
+    path = run_folder(spark, "customer-master")
+    both = read_staging(spark, data_dir).unionByName(_late(spark, data_dir))
+    D.customer_master(both, LATE_DELIVERY_END).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def product_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that each product's stock will last at the pace of the last 90 days, for buyers to reorder in time."""
+    return D.stock_cover(read_staging(spark, data_dir).unionByName(_late(spark, data_dir)), LATE_DELIVERY_END)
+
+
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published monthly, store and supplier figures that the late delivery changed."""
+    main = read_staging(spark, data_dir)
+    return D.restated_figures(main, main.unionByName(_late(spark, data_dir)))
+
+
 # ---- estimates, samples and models ----------------------------------------
 
 
