@@ -118,30 +118,34 @@ def grow_forest(x: np.ndarray, trees: int = 100, rows_per_tree: int = 256, seed:
     return IsolationForest(feature, cut, depth)
 
 
-def fit_outlier_rule(
-    docs: DataFrame, labels: DataFrame, good_kept: float = 0.99, max_rated: int = 20_000
-) -> IsolationForest:
-    """Grow the forest on good documents and set the path length that ``good_kept`` of them reach.
-
-    At most ``max_rated`` rated documents are read, chosen by a hash of their id; of each only five
-    numbers reach the driver. If no document is rated good, every text is kept.
-    """
+def rated_statistics(docs: DataFrame, labels: DataFrame, max_rated: int) -> DataFrame:
+    """Quality and statistics of at most ``max_rated`` rated documents; no other text is measured."""
     chosen = (
         labels.where("quality is not null and doc_id is not null")
         .select("doc_id", "quality")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(max_rated)
     )
-    rated = (
+    return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # at most max_rated rows of two numbers
         .select("doc_id", "quality", measured(F.col("text")).alias("s"))
         .select("doc_id", "quality", "s.*")
-        .where(F.col("n_words") >= 50)
         .orderBy("doc_id", "quality", "n_words", "word_chars")
         .limit(max_rated)
-        .toPandas()
     )
+
+
+def fit_outlier_rule(
+    docs: DataFrame, labels: DataFrame, good_kept: float = 0.99, max_rated: int = 20_000
+) -> IsolationForest:
+    """Grow the forest on good documents and set the path length that ``good_kept`` of them reach.
+
+    At most ``max_rated`` rated documents are read, chosen by a hash of their id; of each only five
+    numbers reach the driver. If no document is rated good, every text is kept.
+    """
+    rated = rated_statistics(docs, labels, max_rated).toPandas()
+    rated = rated[rated["n_words"] >= 50]  # here, as Spark would measure all texts to filter before the join
     good, poor = proportions(rated[rated["quality"] > 0]), proportions(rated[rated["quality"] == 0])
     forest = grow_forest(good)
     if len(good):
