@@ -252,17 +252,18 @@ def return_prediction(sales: DataFrame, cut_off: dt.date, years: int = 3) -> Dat
     neither features nor labels see later sales. Without customers from back then the chance is 0.5.
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import vector_to_array
 
     past = [cut_off.replace(year=cut_off.year - n) for n in range(1, years + 1)]
     history = purchase_history(sales, [cut_off, *past])
     features = ["idle", "purchases", *[f"last_{n}" for n in _RECENT_DAYS]]
-    rows = VectorAssembler(inputCols=features, outputCol="features").transform(history)
-    known = rows.where(F.col("cut_off") != F.lit(cut_off)).withColumn("label", F.col("returned").cast("double"))
-    now = rows.where(F.col("cut_off") == F.lit(cut_off))
+    now = history.where(F.col("cut_off") == F.lit(cut_off))
+    past_rows = history.where(F.col("cut_off") != F.lit(cut_off)).withColumn("label", F.col("returned").cast("double"))
+    known = VectorAssembler(inputCols=features, outputCol="features").transform(past_rows)
     if known.isEmpty():
         chance = F.lit(0.5)
     else:
-        now = LogisticRegression(regParam=1e-3).fit(known).transform(now)
-        chance = F.round(vector_to_array("probability")[1], 6)  # beyond the noise of summing in any order
+        # A fitted model holds its session, which can't be sent to tasks once an Observation was made in it.
+        model = LogisticRegression(regParam=1e-3).fit(known)
+        odds = sum((F.col(c) * float(w) for c, w in zip(features, model.coefficients)), F.lit(float(model.intercept)))
+        chance = F.round(1 / (1 + F.exp(-odds)), 6)  # beyond the noise of summing in any order
     return now.select("sale_customer_id", chance.alias("return_probability"), "returned")

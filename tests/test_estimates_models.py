@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from storewise import jobs
@@ -202,3 +203,14 @@ def test_return_prediction_beats_the_base_rate_and_sees_no_later_sale(spark, sf0
     assert {r[0]: r[1] for r in moved} == {c: p for c, (p, _) in found.items()} and not any(r[2] for r in moved)
     recent = models.return_prediction(sales.where("sale_date >= date '2024-02-01'"), cut_off)
     assert {r[1] for r in recent.collect()} == {0.5}
+
+
+def test_return_prediction_works_in_a_session_that_observed_rows(spark):
+    days = [(c, datetime.date(year, month, 5)) for c in range(8) for year in (2022, 2023, 2024) for month in (3, 11) if month == 3 or c % 2]
+    sales = spark.createDataFrame(days, "sale_customer_id int, sale_date date")
+    seen = Observation()
+    sales.observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": len(days)}
+    found = {r[0]: tuple(r)[1:] for r in models.return_prediction(sales, datetime.date(2024, 10, 1)).collect()}
+    assert {c: returned for c, (_, returned) in found.items()} == {c: c % 2 == 1 for c in range(8)}
+    assert all((p > 0.5) == returned for p, returned in found.values())
