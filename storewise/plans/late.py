@@ -28,6 +28,16 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column
 # ---- staging --------------------------------------------------------------
 
 
+def row_digest() -> Column:
+    """SHA-256 of all fifty columns, each with its length: the same for equal rows only, NULL being equal to NULL.
+
+    Large tables are compared by it, so that 32 bytes of a row are shuffled instead of all columns.
+    """
+    texts = [F.col(c).cast("string") for c in STAGING_NAMES]
+    fields = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def new_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     """Distinct rows of ``source`` not present in ``target`` (all columns equal, NULL equal to NULL)."""
     return source.select(*STAGING_NAMES).subtract(target.select(*STAGING_NAMES))
@@ -56,11 +66,9 @@ def late_rows_by_month(main: DataFrame, late: DataFrame) -> DataFrame:
         .select(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
         .distinct()
     )
-    seen = main.select(*STAGING_NAMES).distinct().withColumn("__seen", F.lit(True))
-    flagged = late.join(seen, _null_safe(late, seen, STAGING_NAMES), "left").select(
-        late["sale_date"], line_revenue(late["product_price"], late["sale_quantity"]).alias("__rev"),
-        F.col("__seen").isNotNull().alias("__resent"),
-    )
+    seen = main.select(row_digest().alias("__digest")).distinct().withColumn("__seen", F.lit(True))
+    sales = late.select("sale_date", line_revenue().alias("__rev"), row_digest().alias("__digest"))
+    flagged = sales.join(seen, "__digest", "left").withColumn("__resent", F.col("__seen").isNotNull())
     dated = flagged.filter(F.col("sale_date").isNotNull()).select(
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "__rev", "__resent"
     )

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+import re
+
 import pytest
 
 from storewise import jobs
+from storewise.plans import late as L
 from storewise.plans import late_sql as Q
 from storewise.plans import star_sql
+from storewise.sources.staging import STAGING_NAMES, STAGING_SCHEMA
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -57,3 +62,23 @@ def test_star_append_keeps_ids_and_adds_rows(spark, request, folder):
     start = con.execute(star_sql.FACT_SALES_EXACT_SQL).fetchall()
     start_keys = {tuple(r) for r in start}
     assert start_keys <= {tuple(r) for r in rows}
+
+
+def test_large_deliveries_are_compared_by_digest(spark):
+    empty = dict.fromkeys(STAGING_NAMES)
+    stored = [{**empty, "id": 1, "customer_first_name": "ab", "sale_date": datetime.date(2024, 5, 1)}]
+    sent = [*stored, *stored, {**stored[0], "customer_first_name": None, "customer_last_name": "ab"}]
+    sent += [{**stored[0], "customer_first_name": "a", "customer_last_name": "b"}, {**stored[0], "customer_last_name": ""}]
+    main, late = (spark.createDataFrame(rows, STAGING_SCHEMA) for rows in (stored, sent))
+    by_month = L.late_rows_by_month(main, late)
+    assert [tuple(r) for r in by_month.collect()] == [(2024, 5, 5, None, 2)]
+
+    def wide_shuffles(df):
+        return len(re.findall(r"hashpartitioning\((?:coalesce\()?id#", df._jdf.queryExecution().executedPlan().toString()))
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert wide_shuffles(L.late_rows_by_month(main, late)) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
