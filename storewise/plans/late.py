@@ -40,7 +40,8 @@ def row_digest() -> Column:
 
 def new_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     """Distinct rows of ``source`` not present in ``target`` (all columns equal, NULL equal to NULL)."""
-    return source.select(*STAGING_NAMES).subtract(target.select(*STAGING_NAMES))
+    rows = source.select(*STAGING_NAMES).distinct().withColumn("__digest", row_digest())
+    return rows.join(target.select(row_digest().alias("__digest")), "__digest", "left_anti").drop("__digest")
 
 
 def merge_into_staging(target_path: str, source: DataFrame) -> int:

@@ -72,6 +72,9 @@ def test_large_deliveries_are_compared_by_digest(spark):
     main, late = (spark.createDataFrame(rows, STAGING_SCHEMA) for rows in (stored, sent))
     by_month = L.late_rows_by_month(main, late)
     assert [tuple(r) for r in by_month.collect()] == [(2024, 5, 5, None, 2)]
+    new = L.new_rows(main, late)
+    names = [(None, "ab"), ("a", "b"), ("ab", "")]
+    assert sorted([tuple(r)[1:3] for r in new.collect()], key=str) == sorted(names, key=str)
 
     def wide_shuffles(df):
         return len(re.findall(r"hashpartitioning\((?:coalesce\()?id#", df._jdf.queryExecution().executedPlan().toString()))
@@ -80,5 +83,6 @@ def test_large_deliveries_are_compared_by_digest(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert wide_shuffles(L.late_rows_by_month(main, late)) == 0
+        assert wide_shuffles(L.new_rows(main, late)) <= 1  # to find repeats within the delivery
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
