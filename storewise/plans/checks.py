@@ -19,6 +19,7 @@ from storewise.plans import star as S
 from storewise.plans.marts import FANOUT, with_fanout_weight
 from storewise.sources import csv_records
 from storewise.sources.staging import STAGING_COLUMNS, STAGING_NAMES
+from storewise.sources.workspace import run_folder
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -150,10 +151,29 @@ def revenue_reconciliation(
     return _union(frames)
 
 
+def _row_hash() -> Column:
+    return F.xxhash64(*STAGING_NAMES)
+
+
+def _apart(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely occur once, and those that may have copies: another row has the same 64-bit hash.
+
+    Only the latter need comparing on all fifty columns, so a task need not hold all its rows at full width. The
+    shared hashes are stored, so that Spark knows their size and sends them to the rows if they are few.
+    """
+    path = run_folder(staging.sparkSession, "shared-hashes")
+    hashes = staging.select(_row_hash().alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("n"))
+    hashes.where("n > 1").select("__hash").write.parquet(path)
+    shared, hashed = staging.sparkSession.read.parquet(path), staging.withColumn("__hash", _row_hash())
+    single, others = (hashed.join(shared, "__hash", how).drop("__hash") for how in ("left_anti", "left_semi"))
+    return single, others
+
+
 def exact_duplicates(staging: DataFrame) -> DataFrame:
     """Distinct full rows occurring at least twice, with their number of copies."""
+    _, others = _apart(staging)
     return (
-        staging.groupBy(*STAGING_NAMES)
+        others.groupBy(*STAGING_NAMES)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

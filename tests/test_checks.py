@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from storewise import jobs
+from storewise.plans import checks
 from storewise.plans import checks_sql as Q
 from storewise.plans.checks import quarantine_report, resent_records
+from storewise.sources.staging import read_staging
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -77,3 +80,12 @@ def test_resends_count_from_the_second_file_on(spark):
     )
     found = {r[0]: tuple(r[2:]) for r in resent_records(lines).collect()}
     assert found == {"b": (3, 0, 0.0), "c": (2, 2, 1.0), "a": (1, 1, 1.0), "d": (0, 0, None)}
+
+
+def test_only_rows_with_equal_hashes_are_compared_at_full_width(spark, odd, monkeypatch):
+    staging = read_staging(spark, odd)
+    single, others = checks._apart(staging)
+    assert single.count() > 0 and others.count() == sum(r["copies"] for r in checks.exact_duplicates(staging).collect())
+    # rows that differ stay apart even if all have the same hash
+    monkeypatch.setattr(checks, "_row_hash", lambda: F.lit(1).cast("long"))
+    assert_same_rows(checks.deduplicate(staging).collect(), staging.distinct().collect())
