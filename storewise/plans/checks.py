@@ -181,7 +181,8 @@ def exact_duplicates(staging: DataFrame) -> DataFrame:
 
 def deduplicate(staging: DataFrame) -> DataFrame:
     """One row per distinct full row (NULL equal to NULL, strings compared exactly)."""
-    return staging.distinct()
+    single, others = _apart(staging)
+    return single.unionByName(others.distinct())
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
