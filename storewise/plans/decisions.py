@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storewise.functions.columns import line_revenue, trim_spaces
 from storewise.plans import marts as M
 from storewise.plans.checks import deduplicate
-from storewise.plans.late import resolve_identities
+from storewise.plans.late import resolve_identities, row_digest
 
 _CONTACT = ("first_name", "last_name", "country", "postal_code", "email")
 _MARTS = {
@@ -30,6 +30,11 @@ _MARTS = {
 _KEYS = {"year": "int", "month": "int", "name": "string", "city": "string", "country": "string"}
 
 
+def _sent_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every distinct full row; a digest stands for the others, so that rows stay narrow."""
+    return rows.select(row_digest().alias("digest"), *columns).distinct()
+
+
 def customer_master(rows: DataFrame, as_of: dt.date) -> DataFrame:
     """One current record per person, whichever of their customer ids a sale was made under.
 
@@ -86,9 +91,9 @@ def stock_cover(rows: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
         F.col("product_quantity").isNotNull(),
         F.struct("sale_date", (-F.col("product_quantity").cast("long")).alias("less")),
     )
+    dated = rows.where(F.col("sale_product_id").isNotNull() & (F.col("sale_date") <= F.lit(as_of)))
     return (
-        deduplicate(rows)
-        .where(F.col("sale_product_id").isNotNull() & (F.col("sale_date") <= F.lit(as_of)))
+        _sent_once(dated, "sale_product_id", "sale_date", "product_quantity", "sale_quantity")
         .groupBy("sale_product_id")
         .agg(
             F.max(recorded).alias("recorded"),

@@ -54,3 +54,10 @@ def test_stock_is_the_smallest_of_the_latest_day_and_needs_sales(spark):
 def test_reports_on_equal_data_restate_nothing(spark, sf0001):
     staging = read_staging(spark, sf0001)
     assert decisions.restated_figures(staging, staging).count() == 0
+
+
+@pytest.mark.parametrize("table", [decisions.stock_cover])
+def test_unused_columns_are_not_shuffled(spark, sf0001, table):
+    plan = table(read_staging(spark, sf0001), dt.date(2025, 2, 28))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert shuffled and not any("product_description" in line for line in shuffled)
