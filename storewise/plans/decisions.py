@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from storewise.functions.columns import line_revenue, trim_spaces
 from storewise.plans import marts as M
-from storewise.plans.checks import deduplicate
 from storewise.plans.late import resolve_identities, row_digest
 
 _CONTACT = ("first_name", "last_name", "country", "postal_code", "email")
+_CONTACT_COLUMNS = [f"customer_{c}" for c in _CONTACT]
 _MARTS = {
     "sales_by_time": (M.sales_by_time_from_staging, {"year": "year", "month": "month"}, "order_count"),
     "sales_by_store": (
@@ -52,9 +52,9 @@ def customer_master(rows: DataFrame, as_of: dt.date) -> DataFrame:
     ordered = [c for name in _CONTACT for c in (contact[name].isNull().alias(f"no_{name}"), contact[name].alias(name))]
     known = F.col("sale_date") <= F.lit(as_of)
     latest = F.struct((-F.unix_date("sale_date")).alias("age"), *ordered)
+    used = [*_CONTACT_COLUMNS, "sale_customer_id", "sale_date", "product_price", "sale_quantity"]
     per_id = (
-        deduplicate(rows)
-        .where("sale_customer_id is not null")
+        _sent_once(rows.where("sale_customer_id is not null"), *used)
         .groupBy("sale_customer_id")
         .agg(
             F.min(F.when(known, F.col("sale_date"))).alias("first_sale"),

@@ -56,7 +56,7 @@ def test_reports_on_equal_data_restate_nothing(spark, sf0001):
     assert decisions.restated_figures(staging, staging).count() == 0
 
 
-@pytest.mark.parametrize("table", [decisions.stock_cover])
+@pytest.mark.parametrize("table", [decisions.stock_cover, decisions.customer_master])
 def test_unused_columns_are_not_shuffled(spark, sf0001, table):
     plan = table(read_staging(spark, sf0001), dt.date(2025, 2, 28))._jdf.queryExecution().executedPlan().toString()
     shuffled = [line for line in plan.splitlines() if "hashpartitioning(" in line]
