@@ -8,13 +8,18 @@ executors.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewise.functions.columns import line_revenue, trim_spaces
+from storewise.operators.batches import small_batches
+from storewise.sources.workspace import checkpoint_root
 
 SEED = 42
 
@@ -206,14 +211,85 @@ def product_recommendations(staging: DataFrame, n: int = 10, seed: int = SEED) -
         rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
     )
     model = als.fit(bought)
-    recs = model.recommendForAllUsers(n)
-    ranked = recs.select("sale_customer_id", F.posexplode("recommendations").alias("pos", "rec"))
-    return ranked.select(
-        F.col("sale_customer_id").cast("int"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.sale_product_id").cast("int").alias("sale_product_id"),
-        F.col("rec.rating").cast("double").alias("score"),
-    )
+    best = best_products(model.userFactors, model.itemFactors, n)
+    return best.select("sale_customer_id", "rank", "sale_product_id", F.col("score").cast("double"))
+
+
+#: Customers and products whose scores are worked out in one go: 32 MB of them.
+CUSTOMERS_AT_ONCE, PRODUCTS_AT_ONCE = 2_048, 4_096
+
+
+def best_products(customers: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """The ``n`` products with the largest dot product for every customer, from ``id`` and ``features`` of both.
+
+    Every customer is held against every product, in blocks. The products with the longest vectors come first;
+    customers whose ``n`` best so far no later product of a block can reach leave out that block.
+    """
+    spark = customers.sparkSession
+    length = F.expr("aggregate(features, 0D, (s, x) -> s + x * x)")
+    ordered = products.repartitionByRange(length.desc()).sortWithinPartitions(length.desc())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    few = _in_blocks(customers, CUSTOMERS_AT_ONCE).toDF("customers", "tastes").repartition(tasks).checkpoint()
+    pairs = few.crossJoin(_in_blocks(ordered, PRODUCTS_AT_ONCE).toDF("products", "traits").checkpoint())
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, best = None, None
+        for batch in batches:
+            for ids, tastes, product_ids, traits in batch.itertuples(index=False):
+                if ids != block:
+                    if best:
+                        yield best.rows()
+                    block, best = ids, _Best(ids, tastes, n)
+                best.add(np.frombuffer(product_ids, np.int32), np.frombuffer(traits, np.float32))
+        if best:
+            yield best.rows()
+
+    with small_batches(spark):
+        found = pairs.mapInPandas(search, "sale_customer_id int, sale_product_id int, score float").checkpoint()
+    order = Window.partitionBy("sale_customer_id").orderBy(F.desc("score"), "sale_product_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+def _in_blocks(factors: DataFrame, most: int) -> DataFrame:
+    """Ids and vectors of at most ``most`` rows each, as bytes."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = [batch.iloc[i : i + most] for i in range(0, len(batch), most)]
+            ids = [p["id"].to_numpy(np.int32).tobytes() for p in parts]
+            yield pd.DataFrame({"ids": ids, "vectors": [np.stack(p["features"]).astype(np.float32).tobytes() for p in parts]})
+
+    checkpoint_root(factors.sparkSession)
+    return factors.select("id", "features").mapInPandas(pack, "ids binary, vectors binary")
+
+
+class _Best:
+    """The best products so far for a block of customers."""
+
+    def __init__(self, ids: bytes, tastes: bytes, n: int):
+        self.ids, self.n = np.frombuffer(ids, np.int32), n
+        self.tastes = np.frombuffer(tastes, np.float32).reshape(len(self.ids), -1)
+        self.length = np.linalg.norm(self.tastes, axis=1) * 1.0001  # more than rounding can add
+        self.scores = np.full((len(self.ids), n), -np.inf, np.float32)
+        self.products = np.zeros((len(self.ids), n), np.int32)
+
+    def add(self, products: np.ndarray, traits: np.ndarray) -> None:
+        traits = traits.reshape(len(products), -1)
+        least = self.scores.min(axis=1)
+        open_ = np.flatnonzero(self.length * np.linalg.norm(traits, axis=1).max() >= least)
+        scores = self.tastes[open_] @ traits.T
+        better = scores.max(axis=1, initial=-np.inf) > least[open_]
+        open_, scores = open_[better], scores[better]
+        scores = np.hstack([self.scores[open_], scores])
+        top = np.argpartition(-scores, self.n - 1, axis=1)[:, : self.n]
+        known = np.hstack([self.products[open_], np.broadcast_to(products, (len(open_), len(products)))])
+        self.scores[open_] = np.take_along_axis(scores, top, 1)
+        self.products[open_] = np.take_along_axis(known, top, 1)
+
+    def rows(self) -> pd.DataFrame:
+        some = np.isfinite(self.scores)
+        ids = np.broadcast_to(self.ids[:, None], some.shape)
+        return pd.DataFrame({"sale_customer_id": ids[some], "sale_product_id": self.products[some], "score": self.scores[some]})
 
 
 # ---- returning customers --------------------------------------------------

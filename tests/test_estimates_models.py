@@ -6,6 +6,7 @@ import datetime
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -214,3 +215,15 @@ def test_return_prediction_works_in_a_session_that_observed_rows(spark):
     found = {r[0]: tuple(r)[1:] for r in models.return_prediction(sales, datetime.date(2024, 10, 1)).collect()}
     assert {c: returned for c, (_, returned) in found.items()} == {c: c % 2 == 1 for c in range(8)}
     assert all((p > 0.5) == returned for p, returned in found.values())
+
+
+def test_best_products_hold_every_customer_against_every_product(spark, monkeypatch):
+    monkeypatch.setattr(models, "CUSTOMERS_AT_ONCE", 7)
+    monkeypatch.setattr(models, "PRODUCTS_AT_ONCE", 5)
+    rng = np.random.default_rng(3)
+    customers, products = rng.normal(size=(40, 4)).astype("f"), (rng.normal(size=(33, 4)) * rng.exponential(size=(33, 1))).astype("f")
+    factors = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>") for x in (customers, products)]
+    found = {(r["sale_customer_id"], r["rank"]): r["sale_product_id"] for r in models.best_products(*factors, 3).collect()}
+    best = np.argsort(-(customers @ products.T), axis=1)[:, :3]
+    assert found == {(i, k + 1): int(p) for i, row in enumerate(best) for k, p in enumerate(row)}
+    assert models.best_products(*factors, 50).count() == 40 * 33
